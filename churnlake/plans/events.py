@@ -82,9 +82,10 @@ WITH clean AS ({CLEAN_EVENTS_SQL})
 SELECT user_id, min(event_time) AS install_time FROM clean GROUP BY user_id
 """
 
-# Cleaned events with each user's install time and whole 24-hour day offset.
-_DAYS_SQL = f"""
-clean AS ({CLEAN_EVENTS_SQL}),
+def days_ctes(clean_sql: str) -> str:
+    """CTEs ``clean``, ``inst`` (earliest event per user) and ``ev`` (events with their day offset)."""
+    return f"""
+clean AS ({clean_sql}),
 inst AS (SELECT user_id, min(event_time) AS install_time FROM clean GROUP BY user_id),
 ev AS (
   SELECT c.*, i.install_time,
@@ -92,39 +93,11 @@ ev AS (
   FROM clean c JOIN inst i USING (user_id)
 )"""
 
-CHURN_LABELS_SQL = f"""
-WITH {_DAYS_SQL}
-SELECT user_id, CASE WHEN count(*) FILTER (WHERE day BETWEEN 30 AND 90) > 0 THEN 0 ELSE 1 END::INTEGER AS churn
-FROM ev GROUP BY user_id
-"""
-
-RETURN_ACTIVITY_SQL = f"""
-WITH {_DAYS_SQL}
-SELECT user_id, count(*)::BIGINT AS return_events FROM ev WHERE day BETWEEN 30 AND 90 GROUP BY user_id
-"""
-
-SESSION_SUMMARY_SQL = f"""
-WITH clean AS ({CLEAN_EVENTS_SQL})
-SELECT user_id, session_id, min(event_time) AS session_start, max(event_time) AS session_end,
-       round((epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60000000.0, 6) AS duration_min,
-       count(*)::BIGINT AS events, count(DISTINCT event_type)::BIGINT AS distinct_event_types
-FROM clean GROUP BY user_id, session_id
-"""
 
-SESSION_GAPS_SQL = f"""
-WITH clean AS ({CLEAN_EVENTS_SQL}),
-s AS (SELECT user_id, session_id, min(event_time) AS session_start FROM clean GROUP BY user_id, session_id),
-o AS (SELECT *, lag(session_start) OVER (PARTITION BY user_id ORDER BY session_start, session_id) AS prev_session_start FROM s)
-SELECT user_id, session_id, session_start, prev_session_start,
-       round((epoch_us(session_start) - epoch_us(prev_session_start)) / 60000000.0, 6) AS gap_min
-FROM o
-"""
-
-_EARLY_SQL = f"""{_DAYS_SQL},
-early AS (SELECT * FROM ev WHERE day <= 7)"""
-
-EARLY_ACTIVITY_FEATURES_SQL = f"""
-WITH {_EARLY_SQL},
+def feature_ctes(clean_sql: str) -> str:
+    """CTEs ending in ``act`` (activity features), ``ses`` (session features) and ``lab`` (churn labels)."""
+    return f"""{days_ctes(clean_sql)},
+early AS (SELECT * FROM ev WHERE day <= 7),
 a AS (
   SELECT user_id, count(*) AS n, count(DISTINCT event_type) AS types, count(DISTINCT session_id) AS sessions,
          count(DISTINCT CAST(event_time AS DATE)) AS days,
@@ -136,23 +109,21 @@ a AS (
                                                  'notification_permission_allowed')
                              THEN CAST(event_time AS DATE) END) AS notify_days
   FROM early GROUP BY user_id
-)
-SELECT user_id, n::BIGINT AS total_events_7d, types::BIGINT AS distinct_event_types_7d,
-       sessions::BIGINT AS total_sessions_7d, days::BIGINT AS active_days_7d,
-       round(n / sessions, 6) AS avg_events_per_session_7d,
-       round(n / greatest(days, 1), 6) AS events_per_active_day,
-       round(paid / n, 6) AS paying_user,
-       core::BIGINT AS core_event_interaction_count_7d,
-       (perm > 0)::BIGINT AS notifications_enabled,
-       (paid > 0)::BIGINT AS early_monetization,
-       notify_days::BIGINT AS days_with_notifications,
-       round(n / greatest(days, 1), 6) AS event_density,
-       round(core / n, 6) AS core_event_ratio
-FROM a
-"""
-
-EARLY_SESSION_FEATURES_SQL = f"""
-WITH {_EARLY_SQL},
+),
+act AS (
+  SELECT user_id, n::BIGINT AS total_events_7d, types::BIGINT AS distinct_event_types_7d,
+         sessions::BIGINT AS total_sessions_7d, days::BIGINT AS active_days_7d,
+         round(n / sessions, 6) AS avg_events_per_session_7d,
+         round(n / greatest(days, 1), 6) AS events_per_active_day,
+         round(paid / n, 6) AS paying_user,
+         core::BIGINT AS core_event_interaction_count_7d,
+         (perm > 0)::BIGINT AS notifications_enabled,
+         (paid > 0)::BIGINT AS early_monetization,
+         notify_days::BIGINT AS days_with_notifications,
+         round(n / greatest(days, 1), 6) AS event_density,
+         round(core / n, 6) AS core_event_ratio
+  FROM a
+),
 s AS (
   SELECT user_id, session_id, min(event_time) AS s, max(event_time) AS e,
          count(DISTINCT event_type) AS k, min(install_time) AS install_time
@@ -176,17 +147,70 @@ f AS (
   SELECT u.*, p.paid,
          coalesce((epoch_us(second_s) - epoch_us(inst)) / 60000000.0, 0) AS to_second
   FROM u JOIN p USING (user_id)
-)
-SELECT user_id,
-       round(to_second, 6) AS time_to_first_session_min,
-       round(coalesce(gap_sum / 60000000.0 / gap_n, 0), 6) AS time_between_sessions_avg_min,
-       round(dur_sum / 60000000.0 / n_sessions, 6) AS session_duration_mean_min,
-       round(dur_max / 60000000.0, 6) AS session_duration_max_min,
-       round(dur_sum / 60000000.0, 6) AS session_duration_total_min,
-       round(k_avg, 6) AS distinct_events_per_session,
-       coalesce(max_gap, 0)::BIGINT AS max_gap_days,
-       round(CASE WHEN paid THEN to_second ELSE -1 END, 6) AS monetization_latency
-FROM f
+),
+ses AS (
+  SELECT user_id,
+         round(to_second, 6) AS time_to_first_session_min,
+         round(coalesce(gap_sum / 60000000.0 / gap_n, 0), 6) AS time_between_sessions_avg_min,
+         round(dur_sum / 60000000.0 / n_sessions, 6) AS session_duration_mean_min,
+         round(dur_max / 60000000.0, 6) AS session_duration_max_min,
+         round(dur_sum / 60000000.0, 6) AS session_duration_total_min,
+         round(k_avg, 6) AS distinct_events_per_session,
+         coalesce(max_gap, 0)::BIGINT AS max_gap_days,
+         round(CASE WHEN paid THEN to_second ELSE -1 END, 6) AS monetization_latency
+  FROM f
+),
+lab AS (
+  SELECT user_id, CASE WHEN count(*) FILTER (WHERE day BETWEEN 30 AND 90) > 0 THEN 0 ELSE 1 END::INTEGER AS churn
+  FROM ev GROUP BY user_id
+)"""
+
+
+# The 21 features in table order, as a select list over ``act`` and ``ses`` joined on user_id.
+FEATURE_SELECT_SQL = """
+act.user_id, total_events_7d, distinct_event_types_7d, total_sessions_7d, active_days_7d,
+avg_events_per_session_7d, events_per_active_day, paying_user, time_to_first_session_min,
+time_between_sessions_avg_min, core_event_interaction_count_7d, session_duration_mean_min,
+session_duration_max_min, session_duration_total_min, notifications_enabled, early_monetization,
+distinct_events_per_session, days_with_notifications, max_gap_days, event_density, core_event_ratio,
+monetization_latency"""
+
+CHURN_LABELS_SQL = f"""
+WITH {days_ctes(CLEAN_EVENTS_SQL)}
+SELECT user_id, CASE WHEN count(*) FILTER (WHERE day BETWEEN 30 AND 90) > 0 THEN 0 ELSE 1 END::INTEGER AS churn
+FROM ev GROUP BY user_id
+"""
+
+RETURN_ACTIVITY_SQL = f"""
+WITH {days_ctes(CLEAN_EVENTS_SQL)}
+SELECT user_id, count(*)::BIGINT AS return_events FROM ev WHERE day BETWEEN 30 AND 90 GROUP BY user_id
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL})
+SELECT user_id, session_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       round((epoch_us(max(event_time)) - epoch_us(min(event_time))) / 60000000.0, 6) AS duration_min,
+       count(*)::BIGINT AS events, count(DISTINCT event_type)::BIGINT AS distinct_event_types
+FROM clean GROUP BY user_id, session_id
+"""
+
+SESSION_GAPS_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL}),
+s AS (SELECT user_id, session_id, min(event_time) AS session_start FROM clean GROUP BY user_id, session_id),
+o AS (SELECT *, lag(session_start) OVER (PARTITION BY user_id ORDER BY session_start, session_id) AS prev_session_start FROM s)
+SELECT user_id, session_id, session_start, prev_session_start,
+       round((epoch_us(session_start) - epoch_us(prev_session_start)) / 60000000.0, 6) AS gap_min
+FROM o
+"""
+
+EARLY_ACTIVITY_FEATURES_SQL = f"""
+WITH {feature_ctes(CLEAN_EVENTS_SQL)}
+SELECT * FROM act
+"""
+
+EARLY_SESSION_FEATURES_SQL = f"""
+WITH {feature_ctes(CLEAN_EVENTS_SQL)}
+SELECT * FROM ses
 """
 
 DAILY_ACTIVE_USERS_SQL = f"""

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlake import schemas
 from churnlake.sources.storage import read_latest_snapshot, write_snapshot
 
-# Keep microseconds in the CSV text; Spark's default format would cut them to milliseconds.
+# Keep microseconds in the CSV text (Spark's default format cuts them to milliseconds) and keep
+# surrounding spaces: user ids are compared as exact text, so 'abc ' and 'abc' are different users.
 CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
