@@ -22,7 +22,7 @@ def _active_offsets(clean: DataFrame) -> DataFrame:
 
 def _cohort_grid(cohorts: DataFrame, key: str, last_period: int, period_col: str) -> DataFrame:
     periods = F.explode(F.sequence(F.lit(0), F.lit(last_period)))
-    return cohorts.select(key, "cohort_users", periods.cast("int").alias(period_col))
+    return cohorts.select(key, "cohort_users", periods.alias(period_col))
 
 
 def install_cohort_retention(clean: DataFrame, last_day: int = 90) -> DataFrame:

@@ -424,3 +424,93 @@ def early_paying_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_means_by_install_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounded(retention.feature_means_by_install_date(_features_with_install(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL of the cohort reports (DuckDB)
+# ---------------------------------------------------------------------------
+
+_LABELS_CTE = """
+lab AS (
+  SELECT user_id, CASE WHEN count(*) FILTER (WHERE day BETWEEN 30 AND 90) > 0 THEN 0 ELSE 1 END::INTEGER AS churn
+  FROM ev GROUP BY user_id
+)"""
+
+INSTALL_COHORT_RETENTION_SQL = f"""
+WITH {days_ctes(CLEAN_EVENTS_SQL)},
+coh AS (SELECT CAST(install_time AS DATE) AS install_date, count(*) AS cohort_users FROM inst GROUP BY 1),
+act AS (
+  SELECT CAST(install_time AS DATE) AS install_date, day::INTEGER AS day_n, count(DISTINCT user_id) AS active_users
+  FROM ev WHERE day BETWEEN 0 AND 90 GROUP BY 1, 2
+),
+grid AS (SELECT install_date, cohort_users, unnest(range(0, 91))::INTEGER AS day_n FROM coh)
+SELECT g.install_date, g.day_n, g.cohort_users::BIGINT AS cohort_users,
+       coalesce(a.active_users, 0)::BIGINT AS active_users,
+       round(coalesce(a.active_users, 0) / g.cohort_users, 6) AS retention
+FROM grid g LEFT JOIN act a USING (install_date, day_n)
+"""
+
+WEEKLY_RETENTION_MATRIX_SQL = f"""
+WITH {days_ctes(CLEAN_EVENTS_SQL)},
+coh AS (
+  SELECT CAST(date_trunc('week', CAST(install_time AS DATE)) AS DATE) AS install_week, count(*) AS cohort_users
+  FROM inst GROUP BY 1
+),
+act AS (
+  SELECT CAST(date_trunc('week', CAST(install_time AS DATE)) AS DATE) AS install_week,
+         floor(day / 7)::INTEGER AS week_n, count(DISTINCT user_id) AS active_users
+  FROM ev WHERE day BETWEEN 0 AND 90 GROUP BY 1, 2
+),
+grid AS (SELECT install_week, cohort_users, unnest(range(0, 13))::INTEGER AS week_n FROM coh)
+SELECT g.install_week, g.week_n, g.cohort_users::BIGINT AS cohort_users,
+       coalesce(a.active_users, 0)::BIGINT AS active_users,
+       round(coalesce(a.active_users, 0) / g.cohort_users, 6) AS retention
+FROM grid g LEFT JOIN act a USING (install_week, week_n)
+"""
+
+CHURN_RATE_BY_INSTALL_WEEK_SQL = f"""
+WITH {days_ctes(CLEAN_EVENTS_SQL)},{_LABELS_CTE}
+SELECT CAST(date_trunc('week', CAST(install_time AS DATE)) AS DATE) AS install_week, count(*)::BIGINT AS users,
+       count(*) FILTER (WHERE churn = 1)::BIGINT AS churned,
+       round(count(*) FILTER (WHERE churn = 1) / count(*), 6) AS churn_rate
+FROM inst JOIN lab USING (user_id) GROUP BY 1
+"""
+
+CHURN_RATE_BY_SEGMENT_SQL = f"""
+WITH {days_ctes(CLEAN_EVENTS_SQL)},{_LABELS_CTE},
+seg AS (
+  SELECT user_id, country, device_type,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_time, country, device_type) AS rn
+  FROM clean
+)
+SELECT country, device_type, count(*)::BIGINT AS users, count(*) FILTER (WHERE churn = 1)::BIGINT AS churned,
+       round(count(*) FILTER (WHERE churn = 1) / count(*), 6) AS churn_rate
+FROM seg JOIN lab USING (user_id) WHERE rn = 1 GROUP BY 1, 2
+"""
+
+NOTIFICATION_OPT_IN_BY_COHORT_SQL = f"""
+WITH {feature_ctes(CLEAN_EVENTS_SQL)}
+SELECT CAST(inst.install_time AS DATE) AS install_date, count(*)::BIGINT AS users,
+       count(*) FILTER (WHERE perm > 0)::BIGINT AS opted_in,
+       round(count(*) FILTER (WHERE perm > 0) / count(*), 6) AS opt_in_rate
+FROM a JOIN inst USING (user_id) GROUP BY 1
+"""
+
+EARLY_PAYING_CONVERSION_SQL = f"""
+WITH {feature_ctes(CLEAN_EVENTS_SQL)}
+SELECT CAST(inst.install_time AS DATE) AS install_date, count(*)::BIGINT AS users,
+       count(*) FILTER (WHERE paid > 0)::BIGINT AS paying_users,
+       round(count(*) FILTER (WHERE paid > 0) / count(*), 6) AS conversion_rate,
+       round(avg(paid / n), 6) AS mean_paying_share
+FROM a JOIN inst USING (user_id) GROUP BY 1
+"""
+
+FEATURE_MEANS_BY_INSTALL_DATE_SQL = f"""
+WITH {feature_ctes(CLEAN_EVENTS_SQL)}
+SELECT CAST(inst.install_time AS DATE) AS install_date, count(*)::BIGINT AS users,
+       round(avg(a.n), 6) AS mean_total_events_7d, round(avg(a.sessions), 6) AS mean_total_sessions_7d,
+       round(avg(a.days), 6) AS mean_active_days_7d, round(avg(a.core / a.n), 6) AS mean_core_event_ratio,
+       round(avg(a.paid / a.n), 6) AS mean_paying_user,
+       round(avg(u.dur_sum / 60000000.0 / u.n_sessions), 6) AS mean_session_duration_mean_min
+FROM a JOIN inst USING (user_id) JOIN u USING (user_id) GROUP BY 1
+"""
