@@ -104,7 +104,11 @@ class TrainingParams:
     feature_subsample: float = 0.8
     patience: int = 15
     seed: int = 42
-    max_bins: int = 64
+    # Histogram bins per feature, as in XGBoost's histogram method.
+    max_bins: int = 256
+    # Smallest leaf.  XGBoost's default minimum child hessian of 1 under logistic
+    # loss at p = 0.5 (hessian 0.25 per row) means at least four rows per leaf.
+    min_rows_per_leaf: int = 4
 
 
 WINDOWS = Windows()
