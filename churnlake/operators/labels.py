@@ -38,11 +38,12 @@ def rollup_active_days(rollup: DataFrame, installs: DataFrame | None = None) ->
     therefore exactly the set of active day offsets on that date.
     """
     installs = rollup_installs(rollup) if installs is None else installs
+    extra = ["events"] if "events" in rollup.columns else []
     return rollup.join(installs, "user_id").select(
         "user_id",
         "event_date",
         "install_time",
-        "events",
+        *extra,
         day_offset("install_time", "first_time").alias("first_day"),
         day_offset("install_time", "last_time").alias("last_day"),
     )
