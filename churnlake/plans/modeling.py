@@ -410,3 +410,24 @@ def evaluation_json(spark: SparkSession, bundle_path: str) -> dict:
     from churnlake.sources.storage import read_text_file
 
     return json.loads(read_text_file(spark, f"{bundle_path}/evaluation.json"))
+
+
+def encode_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit segment indicators on the training cohort's users and apply them to the scoring users.
+
+    A user's segment is the country and device type of their earliest cleaned
+    event.  The fitted encoder is stored beside the deployment's models.
+    """
+    from churnlake.models.encoding import apply_segment_encoder, fit_segment_encoder
+    from churnlake.operators.cleaning import clean_events
+    from churnlake.operators.retention import first_event_segment
+
+    events = tables.app_events(spark, tables_dir)
+    registry = tables.install_registry(spark, tables_dir)
+    train_segments = first_event_segment(clean_events(registry_jobs.training_extract(events, registry, AS_OF)))
+    encoder = fit_segment_encoder(train_segments)
+    layout = deployment_layout(spark, tables_dir)
+    encoder.write().overwrite().save(f"{layout.models}_encoders/latest")
+    extract, _ = registry_jobs.scoring_extract(events, registry, AS_OF)
+    score_segments = first_event_segment(clean_events(extract))
+    return apply_segment_encoder(score_segments, encoder)
