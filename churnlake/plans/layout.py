@@ -11,9 +11,14 @@ from churnlake.sources.storage import job_folder
 
 @dataclass(frozen=True)
 class Layout:
-    """Roots of the versioned datasets under one storage folder."""
+    """Roots of the versioned datasets under one storage folder.
+
+    ``models_root`` lets several layouts share one model folder, e.g. a
+    backfill scoring with the production bundles while writing elsewhere.
+    """
 
     root: str
+    models_root: str | None = None
 
     @property
     def registry(self) -> str:
@@ -45,7 +50,7 @@ class Layout:
 
     @property
     def models(self) -> str:
-        return f"{self.root}/models"
+        return self.models_root or f"{self.root}/models"
 
     @property
     def runs(self) -> str:
