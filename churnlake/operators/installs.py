@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlake.config import WINDOWS
 from churnlake.functions import calendar_date, day_offset, parse_event_time
+from churnlake.sources.storage import ensure_checkpoint_dir
 
 DateLike = str | dt.date
 
@@ -17,19 +18,57 @@ def _date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def user_installs(clean: DataFrame) -> DataFrame:
-    """``(user_id, install_time)``: each user's earliest cleaned event.
+# Users holding at least 1/HOT_USER_SHARE of all rows are joined by broadcast; there are at most
+# HOT_USER_SHARE of them, whatever the data, so the broadcast side has a fixed size bound.
+HOT_USER_SHARE = 1000
+
+
+def user_install_stats(clean: DataFrame) -> DataFrame:
+    """``(user_id, install_time, rows)``: each user's earliest cleaned event and row count.
 
     A plain aggregate, so every task combines its rows before the shuffle and
     a user holding a large share of the lake costs one row per task.
     """
-    return clean.groupBy("user_id").agg(F.min("event_time").alias("install_time"))
+    return clean.groupBy("user_id").agg(
+        F.min("event_time").alias("install_time"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def user_installs(clean: DataFrame) -> DataFrame:
+    """``(user_id, install_time)``: each user's earliest cleaned event."""
+    return user_install_stats(clean).select("user_id", "install_time")
+
+
+def join_per_user(events: DataFrame, stats: DataFrame, hot_share: int = HOT_USER_SHARE) -> DataFrame:
+    """Join per-user values (``stats`` with a ``rows`` count) to every event, without a hot-user partition.
+
+    A shuffle join on ``user_id`` would send all rows of a user holding a
+    third of the lake to one task, and an aggregation keyed on the user right
+    after it keeps Spark from splitting that partition.  Users with at least
+    ``1 / hot_share`` of all rows (at most ``hot_share`` users) are therefore
+    joined by broadcast, in place; only the others are shuffled.
+    """
+    ensure_checkpoint_dir(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
+    total = stats.select(F.sum("rows")).scalar()
+    hot = stats.where(F.col("rows") * F.lit(hot_share) >= total).drop("rows")
+    values = stats.drop("rows")
+    hot_rows = events.join(F.broadcast(hot), "user_id")
+    cold_rows = events.join(F.broadcast(hot.select("user_id")), "user_id", "left_anti").join(values, "user_id")
+    return hot_rows.unionByName(cold_rows)
 
 
 def with_day_offset(clean: DataFrame, installs: DataFrame | None = None) -> DataFrame:
-    """Cleaned events with ``install_time`` and ``day``: whole 24-hour periods since install."""
-    installs = user_installs(clean) if installs is None else installs
-    return clean.join(installs, "user_id").withColumn("day", day_offset("install_time", "event_time"))
+    """Cleaned events with ``install_time`` and ``day``: whole 24-hour periods since install.
+
+    Without ``installs``, install times are each user's earliest event and the
+    join splits off hot users (see :func:`join_per_user`).
+    """
+    if installs is None:
+        joined = join_per_user(clean, user_install_stats(clean))
+    else:
+        joined = clean.join(installs, "user_id")
+    return joined.withColumn("day", day_offset("install_time", "event_time"))
 
 
 def first_seen(raw: DataFrame) -> DataFrame:
@@ -61,25 +100,22 @@ def upsert_installs(registry: DataFrame, lookback: DataFrame) -> DataFrame:
     lookback rows (uncleaned, no range filter), null when none parses.
     ``lookback`` needs ``user_id`` and ``event_time_ts``.
     """
-    known = registry.select("user_id")
-    added = (
-        lookback.where(F.col("user_id").isNotNull())
-        .join(known, "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(F.min("event_time_ts").alias("estimated_install_time"))
-    )
-    return registry.select("user_id", "estimated_install_time").unionByName(added)
+    return registry.select("user_id", "estimated_install_time").unionByName(registry_additions(registry, lookback))
 
 
 def registry_additions(registry: DataFrame, lookback: DataFrame) -> DataFrame:
-    """Only the rows ``upsert_installs`` would add."""
+    """Only the rows ``upsert_installs`` would add.
+
+    Rows are reduced to one per user before the anti join, so a busy user
+    never meets the join as a large partition.
+    """
     known = registry.select("user_id")
-    return (
+    first = (
         lookback.where(F.col("user_id").isNotNull())
-        .join(known, "user_id", "left_anti")
         .groupBy("user_id")
         .agg(F.min("event_time_ts").alias("estimated_install_time"))
     )
+    return first.join(known, "user_id", "left_anti")
 
 
 def cohort_by_window(

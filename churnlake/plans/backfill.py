@@ -60,8 +60,8 @@ def registry_additions_by_day(
     rows = events.where(
         F.col("d").between(F.lit(s - dt.timedelta(days=lookback_days)), F.lit(e)) & F.col("user_id").isNotNull()
     ).select("user_id", "d", parse_event_time("event_time").alias("ts"))
-    unknown = rows.join(registry.select("user_id"), "user_id", "left_anti")
-    per_day = unknown.groupBy("user_id", "d").agg(F.min("ts").alias("ts"))
+    per_day = rows.groupBy("user_id", "d").agg(F.min("ts").alias("ts"))
+    per_day = per_day.join(registry.select("user_id"), "user_id", "left_anti")
     first = per_day.groupBy("user_id").agg(F.greatest(F.min("d"), F.lit(s)).alias("as_of"))
     in_window = per_day.join(first, "user_id").where(
         F.col("d").between(F.date_sub("as_of", lookback_days), F.col("as_of"))

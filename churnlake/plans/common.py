@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from churnlake.operators.cleaning import clean_events
 from churnlake.sources import tables
+from churnlake.sources.storage import ensure_checkpoint_dir
 
 # Reports round doubles to this many decimals, so results compare exactly across engines.
 REPORT_DECIMALS = 6
@@ -24,6 +25,15 @@ def rounded(df: DataFrame, places: int = REPORT_DECIMALS) -> DataFrame:
     return df.select(*cols)
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned events of the whole lake."""
-    return clean_events(tables.app_events(spark, tables_dir))
+def cleaned(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """The cleaned events of the whole lake.
+
+    With ``materialize``, the rows are written once to the reliable checkpoint
+    folder, for jobs that read them in several branches; the lineage is cut
+    there, so a lost executor recomputes from the stored rows.
+    """
+    clean = clean_events(tables.app_events(spark, tables_dir))
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        clean = clean.checkpoint(eager=True)
+    return clean

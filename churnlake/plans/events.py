@@ -316,7 +316,7 @@ def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def return_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labels.return_activity(cleaned(spark, tables_dir))
+    return labels.return_activity(cleaned(spark, tables_dir, materialize=True))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,11 +330,11 @@ def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def early_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(features.early_activity_features(cleaned(spark, tables_dir)))
+    return rounded(features.early_activity_features(cleaned(spark, tables_dir, materialize=True)))
 
 
 def early_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(features.early_session_features(cleaned(spark, tables_dir)))
+    return rounded(features.early_session_features(cleaned(spark, tables_dir, materialize=True)))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,7 +411,7 @@ def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _features_with_install(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.featurize(cleaned(spark, tables_dir), keep_install_time=True)
+    return features.featurize(cleaned(spark, tables_dir, materialize=True), keep_install_time=True)
 
 
 def notification_opt_in_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:

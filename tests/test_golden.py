@@ -179,3 +179,15 @@ def test_installs_precede_all_events(golden):
     inst = {r["user_id"]: r["install_time"] for r in user_installs(golden).collect()}
     for r in golden.collect():
         assert r["event_time"] >= inst[r["user_id"]]
+
+
+def test_hot_user_split_equals_plain_join(spark):
+    from churnlake.operators.installs import join_per_user, user_install_stats
+
+    # made-up rows: one user holds most of them, as an automated client would
+    rows = [("bot", f"2024-01-0{1 + i % 9} 00:00:{i % 60:02d}", "e", 1 + i % 5, "US", "iOS", "false") for i in range(3000)]
+    rows += [(f"u{i}", "2024-01-02 10:00:00", "e", 1, "US", "iOS", "false") for i in range(50)]
+    clean = cleaning.clean_events(spark.createDataFrame(rows, RAW))
+    split = join_per_user(clean, user_install_stats(clean))
+    plain = clean.join(user_installs(clean), "user_id")
+    assert sorted(split.collect()) == sorted(plain.select(*split.columns).collect())
