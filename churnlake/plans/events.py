@@ -374,10 +374,10 @@ def lake_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut the first 100 cleaned events in full sort order and write them as one file at a fixed path."""
+    """Cut the first 100 cleaned events in full sort order and write them as one file in this run's folder."""
     sample = activity.preview_events(cleaned(spark, tables_dir), n=100)
     path = f"{job_folder(spark, 'preview_clean_events')}/sample"
-    sample.coalesce(1).write.mode("overwrite").parquet(path)
+    sample.coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.schema(sample.schema).parquet(path)
 
 

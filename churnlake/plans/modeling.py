@@ -29,6 +29,7 @@ from churnlake.sources import tables
 from churnlake.sources.registry import read_latest_registry
 from churnlake.sources.storage import (
     complete_runs,
+    new_run_id,
     read_latest_snapshot,
     shared_root,
     utc_run_id,
@@ -203,7 +204,7 @@ def training_pipeline(
 ) -> DataFrame:
     """Extract the cohort, build the labelled feature table and train; each stage's status is recorded."""
     day = _date(as_of)
-    run_tag = utc_run_id()
+    run_tag = new_run_id(spark, layout.train_raw)
 
     def extract():
         write_snapshot(registry_jobs.training_extract(events, registry, day, horizon), layout.train_raw, run_tag)
@@ -280,7 +281,7 @@ def scoring_pipeline(
 ) -> DataFrame:
     """One day's scoring: extract (updating the registry), featurise, score; snapshots and statuses written."""
     day = _date(as_of)
-    run_tag = utc_run_id()
+    run_tag = new_run_id(spark, layout.inference_raw)
     if complete_runs(spark, layout.registry):
         registry = read_latest_registry(spark, layout.registry)
 
@@ -303,6 +304,58 @@ def scoring_pipeline(
     )
 
 
+def completed_scoring_days(spark: SparkSession, layout: Layout) -> set[dt.date]:
+    """Days whose score stage succeeded; that stage ends by writing its predictions snapshot."""
+    if not _has_status(spark, layout):
+        return set()
+    rows = (
+        spark.read.schema(STATUS_SCHEMA)
+        .parquet(layout.job_status)
+        .where((F.col("job") == "score") & (F.col("status") == "succeeded"))
+        .select("as_of")
+        .distinct()
+        .collect()
+    )
+    return {r["as_of"] for r in rows}
+
+
+def _has_status(spark: SparkSession, layout: Layout) -> bool:
+    from churnlake.sources.storage import path_exists
+
+    return path_exists(spark, layout.job_status)
+
+
+def resume_scoring(
+    spark: SparkSession,
+    events: DataFrame,
+    registry: DataFrame,
+    layout: Layout,
+    start: DateLike,
+    end: DateLike,
+    skip_days_without_installs: bool = True,
+) -> list[dt.date]:
+    """Run daily scoring for every day of ``start..end`` without a successful score stage, in ascending order.
+
+    A day counts as done only once its score stage succeeded, so rerunning a
+    done day never happens and an interrupted day is simply run again.  Days
+    on which nobody installed raise in the extract; with
+    ``skip_days_without_installs`` they are recorded as failed and the run
+    moves on.  Returns the days that were scored.
+    """
+    done = completed_scoring_days(spark, layout)
+    day, last, scored = _date(start), _date(end), []
+    while day <= last:
+        if day not in done:
+            try:
+                scoring_pipeline(spark, events, registry, layout, day)
+                scored.append(day)
+            except ValueError as err:
+                if not (skip_days_without_installs and "scoring cohort is empty" in str(err)):
+                    raise
+        day += dt.timedelta(days=1)
+    return scored
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -385,14 +438,19 @@ def score_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounded(write_snapshot(score(_scoring_features(spark, tables_dir), bundle), out.predictions))
 
 
+def write_explanations(explained: DataFrame, path: str) -> DataFrame:
+    """Write explanations to ``path`` (which must not exist yet) and return them read back."""
+    explained.write.mode("errorifexists").parquet(path)
+    return explained.sparkSession.read.schema(explained.schema).parquet(path)
+
+
 def explain_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Explain the 2024-07-31 scores by their three strongest attributions; written to a fixed path."""
+    """Explain the 2024-07-31 scores by their three strongest attributions, written to this run's folder."""
     layout = deployment_layout(spark, tables_dir)
     bundle = ensure_model(spark, tables_dir, layout)
     explained = explain(spark, _scoring_features(spark, tables_dir), bundle)
-    path = f"{layout.explanations}/latest"
-    explained.write.mode("overwrite").parquet(path)
-    return rounded(spark.read.schema(explained.schema).parquet(path))
+    out = fresh_layout(spark, "explain_users")
+    return rounded(write_explanations(explained, out.explanations))
 
 
 def daily_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +485,8 @@ def encode_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_segments = first_event_segment(clean_events(registry_jobs.training_extract(events, registry, AS_OF)))
     encoder = fit_segment_encoder(train_segments)
     layout = deployment_layout(spark, tables_dir)
-    encoder.write().overwrite().save(f"{layout.models}_encoders/latest")
+    encoders = f"{layout.root}/encoders"
+    encoder.write().save(f"{encoders}/{new_run_id(spark, encoders)}")
     extract, _ = registry_jobs.scoring_extract(events, registry, AS_OF)
     score_segments = first_event_segment(clean_events(extract))
     return apply_segment_encoder(score_segments, encoder)

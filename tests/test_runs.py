@@ -39,3 +39,16 @@ def test_failing_stage_stops_the_run(spark, sf001):
     statuses = spark.read.parquet(run_layout.job_status).collect()
     assert [(r["job"], r["status"]) for r in statuses] == [("extract_scoring", "failed")]
     assert not complete_runs(spark, run_layout.features) and not complete_runs(spark, run_layout.predictions)
+
+
+def test_resume_scoring_runs_only_pending_days(spark, sf001):
+    deployment = modeling.deployment_layout(spark, sf001)
+    modeling.ensure_model(spark, sf001, deployment)
+    layout = Layout(job_folder(spark, "resume-test"), models_root=deployment.models)
+    events, registry = tables.app_events(spark, sf001), tables.install_registry(spark, sf001)
+    first = modeling.resume_scoring(spark, events, registry, layout, "2024-07-29", "2024-07-30")
+    second = modeling.resume_scoring(spark, events, registry, layout, "2024-07-29", "2024-07-31")
+    done = modeling.completed_scoring_days(spark, layout)
+    assert set(first).isdisjoint(second)
+    assert set(first) | set(second) == done
+    assert modeling.resume_scoring(spark, events, registry, layout, "2024-07-29", "2024-07-31") == []
