@@ -37,9 +37,12 @@ def event_time_value(df: DataFrame) -> Column:
     return F.col("event_time").cast("timestamp_ntz")
 
 
-def rejection_reason(df: DataFrame) -> Column:
-    """The first per-row cleaning rule a row fails, or null when it passes all of them."""
-    ts = event_time_value(df)
+def rejection_reason(df: DataFrame, ts: Column | None = None) -> Column:
+    """The first per-row cleaning rule a row fails, or null when it passes all of them.
+
+    ``ts`` is the parsed event time when the caller has already computed it.
+    """
+    ts = event_time_value(df) if ts is None else ts
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:
         missing = missing | F.col(c).isNull()
@@ -73,11 +76,12 @@ def clean_events(raw: DataFrame) -> DataFrame:
     may be text or already a timestamp; with timestamps, spellings of one
     instant have already merged.
     """
-    passing = raw.where(rejection_reason(raw).isNull())
-    distinct_rows = passing.select(*normalized_columns()).distinct()
+    typed = raw.select(*EVENT_COLUMNS, event_time_value(raw).alias("_ts"))
+    passing = typed.where(rejection_reason(typed, F.col("_ts")).isNull())
+    distinct_rows = passing.select(*normalized_columns(), "_ts").distinct()
     return distinct_rows.select(
         "user_id",
-        event_time_value(distinct_rows).alias("event_time"),
+        F.col("_ts").alias("event_time"),
         "event_type",
         "session_id",
         "country",
@@ -88,7 +92,9 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 def quarantine_events(raw: DataFrame) -> DataFrame:
     """Every raw row that a per-row rule rejects, unchanged, with the first failing rule."""
-    return raw.withColumn("reason", rejection_reason(raw)).where(F.col("reason").isNotNull())
+    typed = raw.withColumn("_ts", event_time_value(raw))
+    flagged = typed.withColumn("reason", rejection_reason(typed, F.col("_ts")))
+    return flagged.where(F.col("reason").isNotNull()).drop("_ts")
 
 
 def event_quality_report(raw: DataFrame) -> DataFrame:
@@ -98,10 +104,11 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
     (for passing rows) their normalised event columns, which collapses the
     duplicates with a map-side combine; then the groups are summed per partition.
     """
-    reason = rejection_reason(raw)
-    passed = reason.isNull()
+    typed = raw.withColumn("_ts", event_time_value(raw))
+    typed = typed.withColumn("_reason", rejection_reason(typed, F.col("_ts")))
+    passed = F.col("_reason").isNull()
     keys = [F.when(passed, c).alias(f"_k{i}") for i, c in enumerate(normalized_columns())]
-    grouped = raw.groupBy(F.col("d"), reason.alias("reason"), *keys).agg(F.count(F.lit(1)).alias("n"))
+    grouped = typed.groupBy(F.col("d"), F.col("_reason").alias("reason"), *keys).agg(F.count(F.lit(1)).alias("n"))
 
     def rows_with(r: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("reason") == r, F.col("n"))), F.lit(0)).cast("long").alias(r)
