@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions import elapsed_micros, minutes_between
+from churnlake.functions import calendar_date, elapsed_micros, minutes_between
 
 
 def session_summary(clean: DataFrame) -> DataFrame:
@@ -32,19 +32,39 @@ def session_order() -> Window:
     return Window.partitionBy("user_id").orderBy("session_start", "session_id")
 
 
+def previous_session_start(sessions: DataFrame) -> DataFrame:
+    """Adds ``prev_session_start``: the start of the user's preceding session (by start, then id).
+
+    The order is cut into calendar days of the session start.  Inside a day a
+    window finds the predecessor; the first session of a day takes the last
+    start of the user's previous active day, found by a window over one row
+    per (user, day).  No window ever holds more than one user-day of sessions,
+    so a user with a very long history is spread over many tasks.
+    """
+    day = calendar_date("session_start")
+    s = sessions.withColumn("_day", day)
+    in_day = Window.partitionBy("user_id", "_day").orderBy("session_start", "session_id")
+    s = s.withColumn("_prev_in_day", F.lag("session_start").over(in_day))
+    days = s.groupBy("user_id", "_day").agg(F.max("session_start").alias("_last_start"))
+    by_day = Window.partitionBy("user_id").orderBy("_day")
+    days = days.withColumn("_prev_day_last", F.lag("_last_start").over(by_day)).drop("_last_start")
+    out = s.join(days, ["user_id", "_day"])
+    prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_last"))
+    return out.withColumn("prev_session_start", prev).drop("_day", "_prev_in_day", "_prev_day_last")
+
+
 def session_gaps(sessions: DataFrame) -> DataFrame:
     """Per session, the previous session's start (same user, by start then id) and the gap in minutes.
 
-    ``sessions`` needs ``user_id``, ``session_id`` and ``session_start``; the
-    window sorts sessions, not events, so a busy user costs one row per session.
+    ``sessions`` needs ``user_id``, ``session_id`` and ``session_start``.
     """
-    prev = F.lag("session_start").over(session_order())
-    return sessions.select(
+    return previous_session_start(sessions).select(
         "user_id",
         "session_id",
         "session_start",
-        prev.alias("prev_session_start"),
-    ).withColumn("gap_min", minutes_between("prev_session_start", "session_start"))
+        "prev_session_start",
+        minutes_between("prev_session_start", "session_start").alias("gap_min"),
+    )
 
 
 def session_gap_micros(sessions: DataFrame) -> DataFrame:

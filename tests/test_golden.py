@@ -191,3 +191,22 @@ def test_hot_user_split_equals_plain_join(spark):
     split = join_per_user(clean, user_install_stats(clean))
     plain = clean.join(user_installs(clean), "user_id")
     assert sorted(split.collect()) == sorted(plain.select(*split.columns).collect())
+
+
+def test_session_gaps_across_days_and_ties(spark):
+    from churnlake.operators.sessions import session_gaps
+
+    rows = [
+        ("u", 1, dt.datetime(2024, 1, 1, 23, 0)),
+        ("u", 3, dt.datetime(2024, 1, 3, 8, 0)),
+        ("u", 2, dt.datetime(2024, 1, 3, 8, 0)),
+        ("u", 4, dt.datetime(2024, 1, 3, 9, 0)),
+        ("v", 1, dt.datetime(2024, 1, 5, 0, 0)),
+    ]
+    df = spark.createDataFrame(rows, "user_id string, session_id bigint, session_start timestamp_ntz")
+    got = {(r["user_id"], r["session_id"]): (r["prev_session_start"], r["gap_min"]) for r in session_gaps(df).collect()}
+    assert got[("u", 1)] == (None, None)
+    assert got[("u", 2)] == (dt.datetime(2024, 1, 1, 23, 0), 33 * 60.0)
+    assert got[("u", 3)] == (dt.datetime(2024, 1, 3, 8, 0), 0.0)
+    assert got[("u", 4)] == (dt.datetime(2024, 1, 3, 8, 0), 60.0)
+    assert got[("v", 1)] == (None, None)
