@@ -124,3 +124,42 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
 def event_columns(df: DataFrame) -> DataFrame:
     """Project the seven event columns."""
     return df.select(*EVENT_COLUMNS)
+
+
+# The cleaning steps one by one, for callers that need a subset.  ``clean_events``
+# fuses them (per-row rules before the duplicate removal) into one plan.
+
+
+def drop_incomplete(events: DataFrame) -> DataFrame:
+    """Drop rows with a null user_id, event_time, event_type or session_id."""
+    return events.na.drop(subset=list(REQUIRED_COLUMNS))
+
+
+def fill_unknown(events: DataFrame) -> DataFrame:
+    """Null country and device type become 'unknown'; empty text stays."""
+    return events.na.fill("unknown", subset=["country", "device_type"])
+
+
+def normalize_paying_column(events: DataFrame) -> DataFrame:
+    """paying becomes true only for text equal to 'true' ignoring case."""
+    return events.withColumn("paying", normalize_paying("paying"))
+
+
+def dedup_events(events: DataFrame) -> DataFrame:
+    """Remove rows equal in all seven event columns."""
+    return events.select(*EVENT_COLUMNS).distinct()
+
+
+def drop_sentinel_sessions(events: DataFrame, sentinel: int = NO_SESSION) -> DataFrame:
+    """Drop events outside any session."""
+    return events.where(F.col("session_id") != F.lit(sentinel))
+
+
+def parse_times(events: DataFrame) -> DataFrame:
+    """Type event_time; unparseable text becomes null."""
+    return events.withColumn("event_time", event_time_value(events))
+
+
+def filter_time_range(events: DataFrame) -> DataFrame:
+    """Keep events in the accepted closed range; drops null times."""
+    return events.where(in_event_range("event_time"))

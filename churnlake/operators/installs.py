@@ -150,3 +150,13 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise ValueError(f"{what} is empty")
     return df
+
+
+def cohort_events(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Events of cohort members (a semi join; Spark broadcasts the cohort when it measures it small)."""
+    return events.join(cohort.select("user_id"), "user_id", "left_semi")
+
+
+def filter_horizon(events: DataFrame, lo: int = 0, hi: int = WINDOWS.horizon, day_col: str = "days_after_install") -> DataFrame:
+    """Keep events on days ``lo``..``hi`` after install; null offsets drop."""
+    return events.where(F.col(day_col).between(lo, hi))

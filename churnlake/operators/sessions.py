@@ -74,3 +74,9 @@ def session_gap_micros(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("prev_session_start", prev).withColumn(
         "gap_us", elapsed_micros("prev_session_start", "session_start")
     ).withColumn("position", F.row_number().over(w))
+
+
+def first_sessions(sessions: DataFrame) -> DataFrame:
+    """Each user's earliest session(s), ties kept; an aggregate and a join, not a window."""
+    first = sessions.groupBy("user_id").agg(F.min("session_start").alias("_first"))
+    return sessions.join(first, "user_id").where(F.col("session_start") == F.col("_first")).drop("_first")

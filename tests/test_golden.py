@@ -210,3 +210,44 @@ def test_session_gaps_across_days_and_ties(spark):
     assert got[("u", 3)] == (dt.datetime(2024, 1, 3, 8, 0), 0.0)
     assert got[("u", 4)] == (dt.datetime(2024, 1, 3, 8, 0), 60.0)
     assert got[("v", 1)] == (None, None)
+
+
+def test_cleaning_steps_compose_to_the_fused_cleaner(spark, odd):
+    from churnlake.sources import tables
+
+    raw = tables.app_events(spark, odd)
+    steps = raw.select(*cleaning.EVENT_COLUMNS)
+    for step in (
+        cleaning.drop_incomplete,
+        cleaning.fill_unknown,
+        cleaning.normalize_paying_column,
+        cleaning.dedup_events,
+        cleaning.drop_sentinel_sessions,
+        cleaning.parse_times,
+        cleaning.filter_time_range,
+    ):
+        steps = step(steps)
+    assert sorted(steps.collect()) == sorted(cleaning.clean_events(raw).collect())
+
+
+def test_first_sessions_keep_ties(spark):
+    from churnlake.operators.sessions import first_sessions
+
+    rows = [("u", 1, dt.datetime(2024, 1, 1)), ("u", 2, dt.datetime(2024, 1, 1)), ("u", 3, dt.datetime(2024, 1, 2))]
+    df = spark.createDataFrame(rows, "user_id string, session_id bigint, session_start timestamp_ntz")
+    assert sorted(r["session_id"] for r in first_sessions(df).collect()) == [1, 2]
+
+
+def test_feature_column_selection(spark, sf001):
+    from churnlake.config import FEATURE_COLUMNS
+    from churnlake.models.columns import select_feature_columns, threshold_label
+    from churnlake.plans import featuresets
+
+    feats = featuresets.training_features(
+        spark.createDataFrame([("u", dt.datetime(2024, 1, 1), "e", 1, "US", "iOS", "true")],
+                              "user_id string, event_time timestamp_ntz, event_type string, session_id bigint, country string, device_type string, paying string")
+    )
+    cols = select_feature_columns(feats)
+    assert cols.numeric == list(FEATURE_COLUMNS) and cols.label == "churn" and cols.categorical == []
+    labelled = threshold_label(spark.createDataFrame([(0.7,), (0.69,)], "churn_probability double"), 0.7)
+    assert [r["churn_label"] for r in labelled.collect()] == [1, 0]
