@@ -170,7 +170,7 @@ FROM e WHERE v IS NOT NULL GROUP BY run_tag, i
 
 
 def _backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned(spark, tables_dir)
+    clean = cleaned(spark, tables_dir, materialize=True)
     return backtest.backtest_labels(
         tables.churn_scores(spark, tables_dir), user_installs(clean), labels.churn_labels(clean), LAST_MATURE_INSTALL
     )

@@ -393,20 +393,20 @@ def scan_lookback_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def install_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.install_cohort_retention(cleaned(spark, tables_dir)))
+    return rounded(retention.install_cohort_retention(cleaned(spark, tables_dir, materialize=True)))
 
 
 def weekly_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.weekly_retention_matrix(cleaned(spark, tables_dir)))
+    return rounded(retention.weekly_retention_matrix(cleaned(spark, tables_dir, materialize=True)))
 
 
 def churn_rate_by_install_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned(spark, tables_dir)
+    clean = cleaned(spark, tables_dir, materialize=True)
     return rounded(retention.churn_rate_by_install_week(installs_of(clean), labels.churn_labels(clean)))
 
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned(spark, tables_dir)
+    clean = cleaned(spark, tables_dir, materialize=True)
     return rounded(retention.churn_rate_by_segment(clean, labels.churn_labels(clean)))
 
 

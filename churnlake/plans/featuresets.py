@@ -12,7 +12,7 @@ from churnlake.plans.events import FEATURE_SELECT_SQL, feature_ctes
 from churnlake.plans.layout import fresh_layout
 from churnlake.plans.common import rounded
 from churnlake.sources import tables
-from churnlake.sources.storage import read_latest_snapshot, write_snapshot
+from churnlake.sources.storage import ensure_checkpoint_dir, read_latest_snapshot, write_snapshot
 
 
 def _clean_extract_sql(extract_sql: str) -> str:
@@ -106,6 +106,8 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = tables.install_registry(spark, tables_dir)
     cohort = registry_jobs.training_cohort(spark, tables_dir)
     extract = registry_jobs.training_extract(events, registry, registry_jobs.AS_OF)
+    ensure_checkpoint_dir(spark)
+    extract = extract.checkpoint(eager=True)
     clean = clean_events(extract)
     feats = training_features(extract)
     parts = [
