@@ -233,3 +233,22 @@ def backfill_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame
         BACKFILL_END,
     )
     return rounded(out)
+
+
+def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily drift of the July scoring features from the training table of 2024-07-31.
+
+    The scoring features of each day come from the backfill (registry and lake
+    as they stood that day); the reference is the mean and population
+    deviation of the training features.
+    """
+    from churnlake.models.scaling import fit_scaler
+    from churnlake.operators.drift import feature_drift
+    from churnlake.plans import featuresets
+    from churnlake.plans import registry as registry_jobs
+
+    events = tables.app_events(spark, tables_dir)
+    registry = tables.install_registry(spark, tables_dir)
+    daily = backfill_scoring_features(spark, tables_dir)
+    training = featuresets.training_features(registry_jobs.training_extract(events, registry, registry_jobs.AS_OF))
+    return rounded(feature_drift(daily, fit_scaler(training, FEATURE_COLUMNS)))

@@ -80,3 +80,25 @@ def test_replay_resumes_after_a_stop(spark, sf001):
     assert sorted(resumed.collect()) == sorted(fresh.collect())
     again = backfill.replay_registry(spark, events, registry, root, "2024-06-01", "2024-07-31")
     assert again.count() == fresh.count()
+
+
+def test_feature_drift_matches_a_direct_computation(spark, sf001):
+    from churnlake.config import FEATURE_COLUMNS
+    from churnlake.plans import featuresets, registry
+    from churnlake.sources import tables
+
+    got = {(r["as_of"], r["feature"]): r for r in backfill.feature_drift_by_day(spark, sf001).collect()}
+    daily = backfill.backfill_scoring_features(spark, sf001).toPandas()
+    training = featuresets.training_features(
+        registry.training_extract(tables.app_events(spark, sf001), tables.install_registry(spark, sf001), registry.AS_OF)
+    ).toPandas()
+    assert got
+    for name in FEATURE_COLUMNS:
+        train = training[name].astype(float)
+        std = train.std(ddof=0) or 1.0
+        for day, group in daily.groupby("as_of"):
+            row = got[(day, name)]
+            mean = group[name].astype(float).mean()
+            assert row["users"] == len(group)
+            assert abs(row["mean"] - mean) < 1e-5
+            assert abs(row["shift_sd"] - (mean - train.mean()) / std) < 1e-5
