@@ -82,3 +82,12 @@ def test_feature_plan_shape(spark, sf001):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
     scan = plan._jdf.queryExecution().sparkPlan().toString()
     assert "app_version" not in scan and "event_properties" not in scan
+
+
+def test_read_all_snapshots_tags_rows_with_their_run(spark):
+    root = job_folder(spark, "all-snapshots-test")
+    storage.write_snapshot(spark.createDataFrame([(1,), (2,)], "x int"), root, "2024-01-01_00-00-00")
+    storage.write_snapshot(spark.createDataFrame([(3,)], "x int"), root, "2024-01-02")
+    os.makedirs(_local(f"{root}/tmp"))  # a folder not named by a run
+    rows = sorted((r["run_id"], r["x"]) for r in storage.read_all_snapshots(spark, root).collect())
+    assert rows == [("2024-01-01_00-00-00", 1), ("2024-01-01_00-00-00", 2), ("2024-01-02", 3)]
