@@ -123,3 +123,32 @@ def preview_events(clean: DataFrame, n: int = 100) -> DataFrame:
 def session_lengths(sessions: DataFrame) -> DataFrame:
     """Session length in minutes from session start and end."""
     return sessions.withColumn("duration_min", minutes_between("session_start", "session_end"))
+
+
+def session_length_by_device(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per session start date and device type: sessions and approximate 50/90/99th percentile lengths.
+
+    A session's device is that of its earliest event (ties: least device type).
+    Quantiles come from a fixed-size sketch per group (rank error at most
+    ``1 / accuracy``), so a platform whose sessions shorten shows up without
+    sorting any day's sessions.
+    """
+    sessions = clean.groupBy("user_id", "session_id").agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.min(F.struct("event_time", "device_type")).alias("_first"),
+    )
+    sessions = sessions.select(
+        calendar_date("session_start").alias("session_date"),
+        F.col("_first.device_type").alias("device_type"),
+        minutes_between("session_start", "session_end").alias("duration_min"),
+    )
+    q = F.percentile_approx("duration_min", [0.5, 0.9, 0.99], accuracy)
+    return sessions.groupBy("session_date", "device_type").agg(F.count(F.lit(1)).alias("sessions"), q.alias("q")).select(
+        "session_date",
+        "device_type",
+        "sessions",
+        F.col("q")[0].alias("p50_min"),
+        F.col("q")[1].alias("p90_min"),
+        F.col("q")[2].alias("p99_min"),
+    )

@@ -14,6 +14,11 @@ DateLike = str | dt.date
 SCORE_COLUMNS = ("run_tag", "as_of", "user_id", "churn_probability", "model_version")
 
 
+def mean_probability(col: str = "churn_probability") -> Column:
+    """Mean of probabilities from an exact decimal sum, so it does not depend on summation order."""
+    return F.avg(F.col(col).cast("decimal(24,12)")).cast("double")
+
+
 def _date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
@@ -143,7 +148,7 @@ def score_calibration(backtest: DataFrame, bands: int = 10) -> DataFrame:
     band = F.least(F.floor(F.col("churn_probability") * bands), F.lit(bands - 1)).cast("int")
     return backtest.groupBy("run_tag", band.alias("band")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.avg("churn_probability").alias("mean_probability"),
+        mean_probability().alias("mean_probability"),
         F.avg(F.col("churn").cast("double")).alias("observed_rate"),
     )
 
@@ -153,7 +158,7 @@ def backtest_by_model_version(backtest: DataFrame) -> DataFrame:
     summary = backtest.groupBy("model_version").agg(
         F.count_distinct("run_tag").alias("runs"),
         F.count(F.lit(1)).alias("row_count"),
-        F.avg("churn_probability").alias("mean_probability"),
+        mean_probability().alias("mean_probability"),
         F.avg(F.col("churn").cast("double")).alias("observed_rate"),
     )
     auc = exact_auc(backtest, ["model_version"]).select("model_version", "auc")
@@ -179,7 +184,7 @@ def score_distribution_by_run(scores: DataFrame, threshold: float = 0.7) -> Data
         F.max("model_version").alias("model_version"),
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("user_id").alias("users"),
-        F.avg("churn_probability").alias("mean_probability"),
+        mean_probability().alias("mean_probability"),
         F.min("churn_probability").alias("min_probability"),
         F.max("churn_probability").alias("max_probability"),
         F.count_if(F.col("churn_probability") >= threshold).alias("flagged"),

@@ -79,7 +79,7 @@ FROM g
 SCORE_CALIBRATION_SQL = f"""
 WITH b AS ({BACKTEST_LABELS_SQL})
 SELECT run_tag, least(floor(churn_probability * 10), 9)::INTEGER AS band, count(*)::BIGINT AS row_count,
-       round(avg(churn_probability), 6) AS mean_probability, round(avg(churn), 6) AS observed_rate
+       round(avg(churn_probability::DECIMAL(24,12)), 6) AS mean_probability, round(avg(churn), 6) AS observed_rate
 FROM b GROUP BY 1, 2
 """
 
@@ -88,7 +88,7 @@ WITH b AS ({BACKTEST_LABELS_SQL}),
 {_PAIR_AUC_SQL.format(key="model_version")},
 c AS (
   SELECT model_version, count(DISTINCT run_tag) AS runs, count(*) AS row_count,
-         avg(churn_probability) AS mean_probability, avg(churn) AS observed_rate
+         avg(churn_probability::DECIMAL(24,12)) AS mean_probability, avg(churn) AS observed_rate
   FROM b GROUP BY model_version
 )
 SELECT c.model_version, c.runs::BIGINT AS runs, c.row_count::BIGINT AS row_count,
@@ -105,7 +105,7 @@ SELECT run_tag, rank::INTEGER AS rank, user_id, round(p, 6) AS churn_probability
 
 SCORE_DISTRIBUTION_BY_RUN_SQL = """
 SELECT run_tag, max(as_of) AS as_of, max(model_version) AS model_version, count(*)::BIGINT AS row_count,
-       count(DISTINCT user_id)::BIGINT AS users, round(avg(churn_probability), 6) AS mean_probability,
+       count(DISTINCT user_id)::BIGINT AS users, round(avg(churn_probability::DECIMAL(24,12)), 6) AS mean_probability,
        round(min(churn_probability), 6) AS min_probability, round(max(churn_probability), 6) AS max_probability,
        count(*) FILTER (WHERE churn_probability >= 0.7)::BIGINT AS flagged
 FROM churn_scores GROUP BY run_tag

@@ -15,11 +15,17 @@ REPORT_DECIMALS = 6
 
 
 def rounded(df: DataFrame, places: int = REPORT_DECIMALS) -> DataFrame:
-    """Round every double column to ``places`` decimals, leaving other columns as they are."""
+    """Round every double column to ``places`` decimals, leaving other columns as they are.
+
+    The value is scaled, rounded half away from zero and scaled back in binary
+    floating point, the way SQL engines commonly round doubles, so a value
+    that prints as an exact tie (4.0251375) rounds the same everywhere.
+    """
+    scale = float(10**places)
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.DoubleType):
-            cols.append(F.round(F.col(f.name), places).alias(f.name))
+            cols.append((F.round(F.col(f.name) * F.lit(scale)) / F.lit(scale)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)

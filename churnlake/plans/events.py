@@ -349,6 +349,10 @@ def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return rounded(activity.session_duration_quantiles(sessions.session_summary(cleaned(spark, tables_dir))))
 
 
+def session_length_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rounded(activity.session_length_by_device(cleaned(spark, tables_dir)))
+
+
 def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounded(activity.top_active_users(cleaned(spark, tables_dir), k=100))
 

@@ -39,3 +39,57 @@ def test_job_matches_sql(spark, sf001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+def _rank_ok(values, q, v, tol=0.01):
+    """True when v is one of the values and lies between the exact q - tol and q + tol quantiles."""
+    import math
+
+    xs = sorted(values)
+    n = len(xs)
+    lo = xs[max(0, math.ceil((q - tol) * n) - 1)]
+    hi = xs[min(n - 1, math.ceil((q + tol) * n) - 1)]
+    return any(abs(v - x) <= 2e-6 for x in xs) and lo - 2e-6 <= v <= hi + 2e-6
+
+
+def test_quantile_reports_within_rank_error(spark, sf001):
+    from collections import defaultdict
+
+    con = duck(sf001)
+    sessions = con.execute(f"""
+        WITH clean AS ({events.CLEAN_EVENTS_SQL}),
+        s AS (SELECT user_id, session_id, min(event_time) AS st, max(event_time) AS en,
+                     arg_min(device_type, (event_time, device_type)) AS device FROM clean GROUP BY 1, 2)
+        SELECT CAST(st AS DATE), device, round((epoch_us(en) - epoch_us(st)) / 60000000.0, 6) FROM s""").fetchall()
+    by_day, by_device = defaultdict(list), defaultdict(list)
+    for day, device, minutes in sessions:
+        by_day[day].append(minutes)
+        by_device[(day, device)].append(minutes)
+    for r in events.session_duration_quantiles(spark, sf001).collect():
+        xs = by_day[r["session_date"]]
+        assert r["sessions"] == len(xs)
+        for q, col in ((0.5, "p50_min"), (0.9, "p90_min"), (0.99, "p99_min")):
+            assert _rank_ok(xs, q, r[col]), (r, q)
+    rows = events.session_length_by_device(spark, sf001).collect()
+    assert sum(r["sessions"] for r in rows) == len(sessions)
+    for r in rows:
+        xs = by_device[(r["session_date"], r["device_type"])]
+        assert r["sessions"] == len(xs)
+        assert _rank_ok(xs, 0.5, r["p50_min"]) and _rank_ok(xs, 0.99, r["p99_min"])
+
+
+def test_approx_daily_active_users_within_five_percent(spark, sf001):
+    exact = {r["event_date"]: r for r in events.daily_active_users(spark, sf001).collect()}
+    approx = events.approx_daily_active_users(spark, sf001).collect()
+    assert {r["event_date"] for r in approx} == set(exact)
+    for r in approx:
+        e = exact[r["event_date"]]
+        assert r["events"] == e["events"]
+        assert r["active_users_approx"] == int(r["active_users_approx"])
+        assert abs(r["active_users_approx"] - e["active_users"]) <= 0.05 * e["active_users"]
+
+
+def test_rounded_doubles_equal_the_sql_exactly(spark, sf001):
+    got = sorted(tuple(r) for r in events.session_summary(spark, sf001).collect())
+    want = sorted(duck(sf001).execute(events.SESSION_SUMMARY_SQL).fetchall())
+    assert got == want
