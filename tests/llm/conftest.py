@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -16,3 +18,8 @@ def documents(spark):
         return spark.createDataFrame(full, DOCUMENT).repartition(partitions)
 
     return build
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
