@@ -31,14 +31,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among the distinct ``ids``.
+def join_ids(df: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
+    """Join ``df`` with a narrow table of ids on ``column``, without moving ``df`` if the ids are few.
 
-    ``ids`` should be stored: it is counted first, and broadcast only up to ``BROADCAST_IDS``.
+    ``ids`` should be stored: it is counted first, and broadcast only up to ``BROADCAST_IDS`` rows.
     """
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return df.join(ids, column, "left_semi")
+    return df.join(ids, column, how)
+
+
+def keep_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the stored, distinct ``ids``."""
+    return join_ids(df, ids, column, "left_semi")
+
+
+def drop_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is not among the stored ``ids``."""
+    return join_ids(df, ids, column, "left_anti")
 
 
 def hash_share(column: Column, seed: int = 0) -> Column:
