@@ -9,13 +9,14 @@ a group:
    global order.  Two sets that link share at least one of them, and those
    shared by one node only are dropped.  Shingles that many documents repeat
    come last in the order, so common lines and passages attract few entries.
-3. Every node is compared with one hub it shares most entries with.  These
-   links join large groups of near copies at linear cost.
+3. In a few turns, every node is compared with one hub of a size band it shares
+   most entries with: first the node with the fewest shingles of its own, then
+   others.  These links join large groups of near copies at linear cost.
 4. What is left are nodes that share an entry but not yet a group.  They meet in
    tiles of an entry and two neighbouring size bands, and each pair is compared.
 
 A comparison first bounds the overlap from above by the bit counts of two
-512-bit signatures, then intersects the sorted sets exactly.
+signatures, then intersects the sorted sets exactly.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ from churnlake.llm.common import keep_ids, read_table, stored, text_slices
 from churnlake.llm.shingles import mix, shingle_sets
 
 PERCENT = 80
-SIGNATURE_WORDS = 8
+SIGNATURE_BITS = 2048
+# Times every node is compared with a hub before the rest is compared pair by pair.
+HUB_TURNS = 3
 # Shingles counted together before those seen in at least COMMON_COUNT documents are reported.
 COUNT_BLOCK = 4_000_000
 COMMON_COUNT = 4
@@ -40,8 +43,10 @@ COMMON_COUNT = 4
 COMMON_KEPT = 1_000_000
 COMMON_SLOTS = 1 << 23
 
-_SIGNATURE = [f"s{i}" for i in range(SIGNATURE_WORDS)]
-_NODE_TYPE = f"id long, n long, node long, entries array<long>, {', '.join(f'{c} long' for c in _SIGNATURE)}"
+# Words of the shorter signature that tiles compare; the longer one folds into it.
+COARSE_WORDS = 8
+
+_NODE_TYPE = "id long, n long, node long, entries array<long>, bits binary, coarse array<long>"
 
 
 def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +87,10 @@ def _common_slots(docs: DataFrame) -> np.ndarray:
     return np.packbits(slots)
 
 
-def _signature(s: np.ndarray) -> np.ndarray:
-    bits = np.zeros(SIGNATURE_WORDS * 64, bool)
-    bits[(s >> np.uint64(40)) % np.uint64(len(bits))] = True
-    return np.packbits(bits).view(np.int64)
+def _signature(s: np.ndarray) -> bytes:
+    bits = np.zeros(SIGNATURE_BITS, bool)
+    bits[(s >> np.uint64(40)) % np.uint64(SIGNATURE_BITS)] = True
+    return np.packbits(bits).tobytes()
 
 
 def _describe(packed):
@@ -110,12 +115,11 @@ def _describe(packed):
                     entries.append(prefix.view(np.int64))
                     signatures.append(_signature(s))
                 edges = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
-                table = np.array(signatures)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(edges, np.concatenate(entries))]
-                    + [pa.array(np.ascontiguousarray(table[:, i])) for i in range(SIGNATURE_WORDS)],
-                    ["id", "n", "node", "entries", *_SIGNATURE],
-                )
+                filed = pa.ListArray.from_arrays(edges, np.concatenate(entries))
+                folded = np.bitwise_or.reduce(np.frombuffer(b"".join(signatures), np.int64).reshape(len(sizes), -1, COARSE_WORDS), axis=1)
+                coarse = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * COARSE_WORDS, folded.ravel())
+                columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), filed, pa.array(signatures, pa.binary()), coarse]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "entries", "bits", "coarse"])
 
     return run
 
@@ -139,20 +143,23 @@ def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _may_link(x: str, y: str) -> Column:
-    """Whether size and signature bits leave room for enough overlap between two nodes."""
-    only = lambda p, q: sum((F.bit_count(F.col(f"{p}.{c}").bitwiseAND(F.bitwise_not(F.col(f"{q}.{c}")))) for c in _SIGNATURE), F.lit(0))
-    bound = F.least(F.col(f"{x}.n") - only(x, y), F.col(f"{y}.n") - only(y, x))
-    return (100 + PERCENT) * bound >= PERCENT * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose signature bits leave room for enough overlap.
+
+    A bit that only one set has stands for at least one shingle the other lacks.
+    """
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
+        m, n = (batch.column(c).to_numpy() for c in ("x_n", "y_n"))
+        most = np.minimum(m - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), n - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+        yield batch.select(["a", "b", "a_id", "b_id"]).filter(pa.array((100 + PERCENT) * most >= PERCENT * (m + n)))
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that link: bounded by signatures, then compared exactly."""
-    possible = stored(
-        pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node")).where(_may_link("x", "y"))
-        .select("a", "b", F.col("x.id").alias("a_id"), F.col("y.id").alias("b_id")),
-        "near-duplicates",
-    )
+    """The pairs (a, b) of nodes that link: bounded by sizes and signatures, then compared exactly."""
+    side = lambda end, bits: nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"), F.col("n").alias(f"{bits}_n"), F.col("bits").alias(bits))
+    sized = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").where(100 * F.least("x_n", "y_n") >= PERCENT * F.greatest("x_n", "y_n"))
+    possible = stored(sized.mapInArrow(_may_link, "a long, b long, a_id long, b_id long"), "near-duplicates")
     ends = possible.select(F.col("a").alias("node"), F.col("a_id").alias("id")).union(possible.select("b", "b_id")).distinct()
     ends = stored(ends, "near-duplicates")
     texts = keep_ids(docs, ends.select("id"), "id").join(ends, "id").select("node", "text")
@@ -187,23 +194,54 @@ def connected(links: DataFrame) -> DataFrame:
     return roots
 
 
-def _across(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share an entry and neighbouring size bands but no group yet.
+def _band(shift: float = 0.0) -> Column:
+    """Sets whose sizes allow a link lie in the same or in neighbouring bands."""
+    return F.floor(F.log("n") / math.log(100 / PERCENT) + shift + 1e-9)
+
+
+def _placed(members: DataFrame, roots: DataFrame, nodes: DataFrame, shift: float = 0.0) -> DataFrame:
+    """Every entry's nodes with size band, group, and share of their entries that others have too."""
+    about = nodes.join(roots, "node", "left").select("node", "shared", _band(shift).alias("band"), F.coalesce("root", "node").alias("root"))
+    return members.join(about, "node")
+
+
+def _to_hubs(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each node with the hub, not yet in its group, that it shares most entries with."""
+    order = F.col("shared") if turn == 0 else F.xxhash64("entry", "node", F.lit(turn))
+    hubs = placed.groupBy("entry", "band").agg(F.max(F.struct(order.alias("order"), "node", "root")).alias("hub"))
+    met = placed.join(hubs, ["entry", "band"]).where("root <> hub.root")
+    counted = met.groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).count()
+    return counted.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
+
+
+def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes that share an entry and neighbouring size bands but no group yet, and may link.
 
     The largest group of an entry is compared with the others only, so an
     entry that one group fills costs nothing.
     """
-    banded = nodes.select("node", F.floor(F.log("n") / math.log(100 / PERCENT) + 1e-9).alias("band"))
-    placed = members.join(roots, "node", "left").join(banded, "node").select("entry", "node", "band", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("entry")
     placed = stored(placed.join(mixed, "entry"), "near-duplicates")
     sizes = placed.groupBy("entry", "root").count()
     largest = sizes.groupBy("entry").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     others = placed.join(largest, "entry").where("root <> largest")
-    # Sets that link are at most one band apart, so a node visits its own band and both neighbours.
-    tiles = others.select("entry", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"), F.col("node").alias("p"), F.col("root").alias("p_root"))
-    met = tiles.join(placed, ["entry", "band"]).where("root <> p_root")
-    return met.select(F.least("p", "node").alias("a"), F.greatest("p", "node").alias("b")).distinct()
+    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
+    about = nodes.select("node", "n", "coarse")
+    tiles = others.join(about, "node").select("entry", near.alias("band"), *[F.col(c).alias(f"p_{c}") for c in ("node", "root", "n", "coarse")])
+    lacks = lambda p, q: sum((F.bit_count(F.col(p)[i].bitwiseAND(F.bitwise_not(F.col(q)[i]))) for i in range(COARSE_WORDS)), F.lit(0))
+    most = F.least(F.col("n") - lacks("coarse", "p_coarse"), F.col("p_n") - lacks("p_coarse", "coarse"))
+    may_link = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("p_n"))
+    met = tiles.join(placed.join(about, "node"), ["entry", "band"]).where((F.col("root") != F.col("p_root")) & may_link)
+    return met.select(F.least("p_node", "node").alias("a"), F.greatest("p_node", "node").alias("b")).distinct()
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's group after adding links between nodes."""
+    ends = lambda end, root: roots.select(F.col("node").alias(end), F.col("root").alias(root))
+    between = links.join(ends("a", "x"), "a", "left").join(ends("b", "y"), "b", "left").select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
+    upper = stored(connected(between), "components").select(F.col("node").alias("root"), F.col("root").alias("top"))
+    known = roots.union(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(roots, "node", "left_anti").select("node", "node"))
+    return stored(known.join(upper, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "components")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -218,27 +256,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     info = stored(docs.mapInArrow(_describe(packed), _NODE_TYPE), "near-duplicates")
 
     filed = info.where("n > 0").select("node", F.explode("entries").alias("entry"))
-    shared = filed.groupBy("entry").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("entry", "hub")
+    shared = filed.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry")
     members = stored(filed.join(shared, "entry").distinct(), "near-duplicates")
 
     first = info.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    nodes = keep_ids(info, stored(members.select("node").distinct(), "near-duplicates"), "node")
-    nodes = stored(nodes.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in _SIGNATURE]), "near-duplicates")
-
-    hubs = members.where("node <> hub").groupBy("node", "hub").count()
-    stars = hubs.groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"].alias("b")).select(F.col("node").alias("a"), "b")
-    roots = connected(_linked(stars, nodes, docs))
-    rest = _linked(_across(members, roots, nodes), nodes, docs)
-    merged = rest.join(roots.select(F.col("node").alias("a"), F.col("root").alias("x")), "a", "left").join(
-        roots.select(F.col("node").alias("b"), F.col("root").alias("y")), "b", "left"
-    )
-    upper = connected(merged.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
-
-    final = (
-        first.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("low"))
-        .join(upper.select(F.col("node").alias("low"), F.col("root").alias("top")), "low", "left")
-        .select("node", "id", F.coalesce("top", "low").alias("root"))
-    )
+    entries = members.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
+    nodes = keep_ids(info.drop("entries"), stored(entries.select("node"), "near-duplicates"), "node")
+    nodes = nodes.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("coarse").alias("coarse")).join(entries, "node")
+    nodes = stored(nodes.withColumn("shared", F.col("entries") / F.col("n")), "near-duplicates")
+
+    roots = nodes.select("node", F.col("node").alias("root")).limit(0)
+    for turn in range(HUB_TURNS):
+        pairs = _to_hubs(_placed(members, roots, nodes, turn / 2), turn)
+        roots = _merged(roots, _linked(pairs, nodes, docs))
+    roots = _merged(roots, _linked(_across(_placed(members, roots, nodes), nodes), nodes, docs))
+
+    final = first.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     smallest = final.groupBy("root").agg(F.min("id").alias("component_id"))
     groups = final.join(smallest, "root").select("node", "component_id")
     full = info.where("n > 0").select("id", "n", "node").join(groups, "node").select("id", "n", "component_id")
