@@ -33,9 +33,11 @@ from churnlake.llm.common import keep_ids, read_table, stored, text_slices
 from churnlake.llm.shingles import mix, shingle_sets
 
 PERCENT = 80
-SIGNATURE_BITS = 2048
+# Signature bits per shingle, from LEAST_BITS up to MOST_BITS in powers of two, so that sets of a size band compare well.
+BITS_PER_SHINGLE = 3
+LEAST_BITS, MOST_BITS = 1 << 10, 1 << 17
 # Times every node is compared with a hub before the rest is compared pair by pair.
-HUB_TURNS = 3
+HUB_TURNS = 2
 # Shingles counted together before those seen in at least COMMON_COUNT documents are reported.
 COUNT_BLOCK = 4_000_000
 COMMON_COUNT = 4
@@ -87,10 +89,16 @@ def _common_slots(docs: DataFrame) -> np.ndarray:
     return np.packbits(slots)
 
 
-def _signature(s: np.ndarray) -> bytes:
-    bits = np.zeros(SIGNATURE_BITS, bool)
-    bits[(s >> np.uint64(40)) % np.uint64(SIGNATURE_BITS)] = True
-    return np.packbits(bits).tobytes()
+def _signature(s: np.ndarray) -> np.ndarray:
+    width = min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_SHINGLE * len(s)).bit_length()))
+    bits = np.zeros(width, bool)
+    bits[(s >> np.uint64(40)) & np.uint64(width - 1)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+def _fold(signature: np.ndarray, words: int) -> np.ndarray:
+    """The signature with fewer bits that the same set has."""
+    return np.bitwise_or.reduce(signature.reshape(-1, words), axis=0)
 
 
 def _describe(packed):
@@ -116,9 +124,10 @@ def _describe(packed):
                     signatures.append(_signature(s))
                 edges = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
                 filed = pa.ListArray.from_arrays(edges, np.concatenate(entries))
-                folded = np.bitwise_or.reduce(np.frombuffer(b"".join(signatures), np.int64).reshape(len(sizes), -1, COARSE_WORDS), axis=1)
-                coarse = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * COARSE_WORDS, folded.ravel())
-                columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), filed, pa.array(signatures, pa.binary()), coarse]
+                folded = np.concatenate([_fold(x, COARSE_WORDS) for x in signatures]).view(np.int64)
+                coarse = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * COARSE_WORDS, folded)
+                bits = pa.array([x.tobytes() for x in signatures], pa.binary())
+                columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), filed, bits, coarse]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "entries", "bits", "coarse"])
 
     return run
@@ -149,10 +158,14 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A bit that only one set has stands for at least one shingle the other lacks.
     """
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
-        m, n = (batch.column(c).to_numpy() for c in ("x_n", "y_n"))
-        most = np.minimum(m - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), n - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
-        yield batch.select(["a", "b", "a_id", "b_id"]).filter(pa.array((100 + PERCENT) * most >= PERCENT * (m + n)))
+        keep = []
+        for x, y, m, n in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "x_n", "y_n"))):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            words = min(len(x), len(y))
+            x, y = _fold(x, words), _fold(y, words)
+            most = min(m - int(np.bitwise_count(x & ~y).sum()), n - int(np.bitwise_count(y & ~x).sum()))
+            keep.append((100 + PERCENT) * most >= PERCENT * (m + n))
+        yield batch.select(["a", "b", "a_id", "b_id"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -257,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     filed = info.where("n > 0").select("node", F.explode("entries").alias("entry"))
     shared = filed.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry")
-    members = stored(filed.join(shared, "entry").distinct(), "near-duplicates")
+    members = stored(keep_ids(filed, stored(shared, "near-duplicates"), "entry").distinct(), "near-duplicates")
 
     first = info.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
     entries = members.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
