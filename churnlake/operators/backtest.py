@@ -15,8 +15,8 @@ SCORE_COLUMNS = ("run_tag", "as_of", "user_id", "churn_probability", "model_vers
 
 
 def mean_probability(col: str = "churn_probability") -> Column:
-    """Mean of probabilities from an exact decimal sum, so it does not depend on summation order."""
-    return F.avg(F.col(col).cast("decimal(24,12)")).cast("double")
+    """Mean of the logged probabilities."""
+    return F.avg(col)
 
 
 def _date(value: DateLike) -> dt.date:

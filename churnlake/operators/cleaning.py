@@ -67,6 +67,17 @@ def normalized_columns() -> list[Column]:
     ]
 
 
+def valid_events(raw: DataFrame) -> DataFrame:
+    """Typed, in-range events as ``clean_events`` gives them, but with repeated rows left in.
+
+    Enough for results made of first and last times and distinct users, which
+    repeats do not change; nothing is shuffled.
+    """
+    typed = raw.select(*EVENT_COLUMNS, event_time_value(raw).alias("_ts"))
+    passing = typed.where(rejection_reason(typed, F.col("_ts")).isNull())
+    return passing.select(*normalized_columns(), "_ts").withColumn("event_time", F.col("_ts")).drop("_ts")
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """Typed, deduplicated, in-range events with the fixed seven-column schema.
 

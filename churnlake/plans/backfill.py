@@ -29,7 +29,7 @@ from churnlake.config import FEATURE_COLUMNS, WINDOWS
 from churnlake.functions import calendar_date, parse_event_time
 from churnlake.operators.cleaning import clean_events
 from churnlake.operators.features import featurize
-from churnlake.plans.common import rounded
+
 from churnlake.plans.layout import Layout, fresh_layout
 from churnlake.sources import tables
 from churnlake.sources.storage import path_exists, read_text_file, write_text_file
@@ -232,7 +232,7 @@ def backfill_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame
         BACKFILL_START,
         BACKFILL_END,
     )
-    return rounded(out)
+    return out
 
 
 def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,4 +251,4 @@ def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = tables.install_registry(spark, tables_dir)
     daily = backfill_scoring_features(spark, tables_dir)
     training = featuresets.training_features(registry_jobs.training_extract(events, registry, registry_jobs.AS_OF))
-    return rounded(feature_drift(daily, fit_scaler(training, FEATURE_COLUMNS)))
+    return feature_drift(daily, fit_scaler(training, FEATURE_COLUMNS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlake.config import FEATURE_COLUMNS
 from churnlake.operators import attributions, backtest, labels
 from churnlake.operators.installs import user_installs
-from churnlake.plans.common import cleaned, rounded
+from churnlake.plans.common import valid
 from churnlake.plans.events import CLEAN_EVENTS_SQL, days_ctes
 from churnlake.sources import tables
 
@@ -170,50 +170,50 @@ FROM e WHERE v IS NOT NULL GROUP BY run_tag, i
 
 
 def _backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned(spark, tables_dir, materialize=True)
+    clean = valid(spark, tables_dir)
     return backtest.backtest_labels(
         tables.churn_scores(spark, tables_dir), user_installs(clean), labels.churn_labels(clean), LAST_MATURE_INSTALL
     )
 
 
 def backtest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(_backtest(spark, tables_dir))
+    return _backtest(spark, tables_dir)
 
 
 def roc_auc_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.exact_auc(_backtest(spark, tables_dir), ["run_tag"]))
+    return backtest.exact_auc(_backtest(spark, tables_dir), ["run_tag"])
 
 
 def approx_auc_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.approx_auc(_backtest(spark, tables_dir), ["run_tag"]))
+    return backtest.approx_auc(_backtest(spark, tables_dir), ["run_tag"])
 
 
 def log_loss_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.log_loss_by_run(_backtest(spark, tables_dir)))
+    return backtest.log_loss_by_run(_backtest(spark, tables_dir))
 
 
 def threshold_metrics_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.threshold_metrics_by_run(_backtest(spark, tables_dir), threshold=0.5))
+    return backtest.threshold_metrics_by_run(_backtest(spark, tables_dir), threshold=0.5)
 
 
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.score_calibration(_backtest(spark, tables_dir)))
+    return backtest.score_calibration(_backtest(spark, tables_dir))
 
 
 def backtest_by_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.backtest_by_model_version(_backtest(spark, tables_dir)))
+    return backtest.backtest_by_model_version(_backtest(spark, tables_dir))
 
 
 def top_risk_users_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.top_risk_users_by_run(tables.churn_scores(spark, tables_dir), k=100))
+    return backtest.top_risk_users_by_run(tables.churn_scores(spark, tables_dir), k=100)
 
 
 def score_distribution_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.score_distribution_by_run(tables.churn_scores(spark, tables_dir), threshold=0.7))
+    return backtest.score_distribution_by_run(tables.churn_scores(spark, tables_dir), threshold=0.7)
 
 
 def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(backtest.latest_predictions(tables.churn_scores(spark, tables_dir)))
+    return backtest.latest_predictions(tables.churn_scores(spark, tables_dir))
 
 
 def current_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +222,7 @@ def current_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     The merge is order-free and idempotent, so merging all runs in one batch
     equals merging them one by one.
     """
-    return rounded(backtest.merge_current_risk(None, tables.churn_scores(spark, tables_dir), threshold=0.7))
+    return backtest.merge_current_risk(None, tables.churn_scores(spark, tables_dir), threshold=0.7)
 
 
 def top_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,8 +235,8 @@ def top_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "attributions",
     )
     top = attributions.top_k_attributions(labelled, k=3).drop("attributions")
-    return rounded(top)
+    return top
 
 
 def mean_abs_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(attributions.mean_abs_attribution(tables.churn_scores(spark, tables_dir)))
+    return attributions.mean_abs_attribution(tables.churn_scores(spark, tables_dir))

@@ -3,34 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnlake.operators.cleaning import clean_events
+from churnlake.operators.cleaning import clean_events, valid_events
 from churnlake.sources import tables
 from churnlake.sources.storage import ensure_checkpoint_dir
 
-# Reports round doubles to this many decimals, so results compare exactly across engines.
-REPORT_DECIMALS = 6
-
-
-def rounded(df: DataFrame, places: int = REPORT_DECIMALS) -> DataFrame:
-    """Round every double column to ``places`` decimals, leaving other columns as they are.
-
-    The value is scaled, rounded half away from zero and scaled back in binary
-    floating point, the way SQL engines commonly round doubles, so a value
-    that prints as an exact tie (4.0251375) rounds the same everywhere.
-    """
-    scale = float(10**places)
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.DoubleType):
-            cols.append((F.round(F.col(f.name) * F.lit(scale)) / F.lit(scale)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
 def cleaned(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
     """The cleaned events of the whole lake.
 
@@ -43,3 +20,8 @@ def cleaned(spark: SparkSession, tables_dir: str, materialize: bool = False) ->
         ensure_checkpoint_dir(spark)
         clean = clean.checkpoint(eager=True)
     return clean
+
+
+def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake's valid events with repeated rows left in, for reports that repeats do not change."""
+    return valid_events(tables.app_events(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlake.config import EVENT_COLUMNS
 from churnlake.operators import activity, cleaning, features, labels, lakestats, retention, sessions
 from churnlake.operators.installs import user_installs as installs_of
-from churnlake.plans.common import cleaned, rounded
+from churnlake.plans.common import cleaned, valid
 from churnlake.sources import lake, tables
 from churnlake.sources.storage import job_folder, write_snapshot
 
@@ -308,11 +308,11 @@ def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return installs_of(cleaned(spark, tables_dir))
+    return installs_of(valid(spark, tables_dir))
 
 
 def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labels.churn_labels(cleaned(spark, tables_dir))
+    return labels.churn_labels(valid(spark, tables_dir))
 
 
 def return_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,21 +320,21 @@ def return_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(sessions.session_summary(cleaned(spark, tables_dir)))
+    return sessions.session_summary(cleaned(spark, tables_dir))
 
 
 def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = cleaned(spark, tables_dir)
     starts = clean.groupBy("user_id", "session_id").agg(F.min("event_time").alias("session_start"))
-    return rounded(sessions.session_gaps(starts))
+    return sessions.session_gaps(starts)
 
 
 def early_activity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(features.early_activity_features(cleaned(spark, tables_dir, materialize=True)))
+    return features.early_activity_features(cleaned(spark, tables_dir, materialize=True))
 
 
 def early_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(features.early_session_features(cleaned(spark, tables_dir, materialize=True)))
+    return features.early_session_features(cleaned(spark, tables_dir, materialize=True))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,15 +346,15 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(activity.session_duration_quantiles(sessions.session_summary(cleaned(spark, tables_dir))))
+    return activity.session_duration_quantiles(sessions.session_summary(cleaned(spark, tables_dir)))
 
 
 def session_length_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(activity.session_length_by_device(cleaned(spark, tables_dir)))
+    return activity.session_length_by_device(cleaned(spark, tables_dir))
 
 
 def top_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(activity.top_active_users(cleaned(spark, tables_dir), k=100))
+    return activity.top_active_users(cleaned(spark, tables_dir), k=100)
 
 
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +370,7 @@ def event_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(lakestats.late_arrivals(tables.app_events(spark, tables_dir)))
+    return lakestats.late_arrivals(tables.app_events(spark, tables_dir))
 
 
 def lake_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,21 +397,21 @@ def scan_lookback_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def install_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.install_cohort_retention(cleaned(spark, tables_dir, materialize=True)))
+    return retention.install_cohort_retention(valid(spark, tables_dir))
 
 
 def weekly_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.weekly_retention_matrix(cleaned(spark, tables_dir, materialize=True)))
+    return retention.weekly_retention_matrix(valid(spark, tables_dir))
 
 
 def churn_rate_by_install_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned(spark, tables_dir, materialize=True)
-    return rounded(retention.churn_rate_by_install_week(installs_of(clean), labels.churn_labels(clean)))
+    clean = valid(spark, tables_dir)
+    return retention.churn_rate_by_install_week(installs_of(clean), labels.churn_labels(clean))
 
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned(spark, tables_dir, materialize=True)
-    return rounded(retention.churn_rate_by_segment(clean, labels.churn_labels(clean)))
+    clean = valid(spark, tables_dir)
+    return retention.churn_rate_by_segment(clean, labels.churn_labels(clean))
 
 
 def _features_with_install(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,15 +419,15 @@ def _features_with_install(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notification_opt_in_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.notification_opt_in_by_cohort(_features_with_install(spark, tables_dir)))
+    return retention.notification_opt_in_by_cohort(_features_with_install(spark, tables_dir))
 
 
 def early_paying_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.early_paying_conversion(_features_with_install(spark, tables_dir)))
+    return retention.early_paying_conversion(_features_with_install(spark, tables_dir))
 
 
 def feature_means_by_install_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rounded(retention.feature_means_by_install_date(_features_with_install(spark, tables_dir)))
+    return retention.feature_means_by_install_date(_features_with_install(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from churnlake.operators.cleaning import clean_events
 from churnlake.plans import registry as registry_jobs
 from churnlake.plans.events import FEATURE_SELECT_SQL, feature_ctes
 from churnlake.plans.layout import fresh_layout
-from churnlake.plans.common import rounded
+
 from churnlake.sources import tables
 from churnlake.sources.storage import ensure_checkpoint_dir, read_latest_snapshot, write_snapshot
 
@@ -77,7 +77,7 @@ def build_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_snapshot(extract, layout.train_raw)
     newest = read_latest_snapshot(spark, layout.train_raw)
-    return rounded(write_snapshot(training_features(newest), layout.train_features))
+    return write_snapshot(training_features(newest), layout.train_features)
 
 
 def build_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def build_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_snapshot(extract, layout.inference_raw)
     newest = read_latest_snapshot(spark, layout.inference_raw)
-    return rounded(write_snapshot(scoring_features(newest), layout.features))
+    return write_snapshot(scoring_features(newest), layout.features)
 
 
 def stage_counts(df: DataFrame, stage: str) -> DataFrame:

@@ -23,7 +23,7 @@ from churnlake.operators import attributions as attr_ops
 from churnlake.operators.backtest import clipped_log_loss_term, exact_auc
 from churnlake.plans import featuresets
 from churnlake.plans import registry as registry_jobs
-from churnlake.plans.common import rounded
+
 from churnlake.plans.layout import Layout, fresh_layout
 from churnlake.sources import tables
 from churnlake.sources.registry import read_latest_registry
@@ -99,7 +99,7 @@ def run_stages(spark: SparkSession, layout: Layout, run_tag: str, as_of: dt.date
         try:
             result = stage()
         except Exception as exc:
-            record_status(spark, layout, run_tag, name, as_of, "failed", started, repr(exc)[:500])
+            record_status(spark, layout, run_tag, name, as_of, "failed", started, repr(exc))
             raise
         record_status(spark, layout, run_tag, name, as_of, "succeeded", started)
     return result
@@ -168,11 +168,9 @@ def train_model(spark: SparkSession, features: DataFrame, layout: Layout, p: Tra
             "auc": {"value": metrics["auc"]},
         }
     }
-    path = boosting.save_bundle(
-        spark, layout.models, fitted, stats, rid, extra={"curve": curve}, evaluation=evaluation
+    boosting.save_bundle(
+        spark, layout.models, fitted, stats, rid, names=[n for n, _, _ in params], extra={"curve": curve}, evaluation=evaluation
     )
-    importances = boosting.feature_importance(spark, f"{path}/model", [n for n, _, _ in params])
-    importances.coalesce(1).write.parquet(f"{path}/importances")
     row = [
         (
             rid,
@@ -387,13 +385,13 @@ def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the labelled feature table and store a new bundle in the deployment."""
     layout = deployment_layout(spark, tables_dir)
     feats = write_snapshot(_training_features(spark, tables_dir), layout.train_features)
-    return rounded(train_model(spark, feats, layout))
+    return train_model(spark, feats, layout)
 
 
 def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training entry point for 2024-07-31: extract, features, train, with snapshots and statuses."""
     layout = deployment_layout(spark, tables_dir)
-    return rounded(
+    return (
         training_pipeline(
             spark, tables.app_events(spark, tables_dir), tables.install_registry(spark, tables_dir), layout, AS_OF
         )
@@ -403,7 +401,7 @@ def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = deployment_layout(spark, tables_dir)
     bundle = ensure_model(spark, tables_dir, layout)
-    return rounded(spark.read.parquet(f"{bundle.path}/importances"), 9)
+    return spark.read.parquet(f"{bundle.path}/importances")
 
 
 def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,7 +410,7 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = ensure_model(spark, tables_dir, layout)
     curve = spark.read.parquet(f"{bundle.path}/curve")
     kept = bundle.model.getNumTrees
-    return rounded(
+    return (
         curve.select(
             F.lit(bundle.run_id).alias("run_id"),
             F.col("round").cast("int").alias("round"),
@@ -435,7 +433,7 @@ def score_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = deployment_layout(spark, tables_dir)
     bundle = ensure_model(spark, tables_dir, layout)
     out = fresh_layout(spark, "score_users")
-    return rounded(write_snapshot(score(_scoring_features(spark, tables_dir), bundle), out.predictions))
+    return write_snapshot(score(_scoring_features(spark, tables_dir), bundle), out.predictions)
 
 
 def write_explanations(explained: DataFrame, path: str) -> DataFrame:
@@ -450,14 +448,14 @@ def explain_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = ensure_model(spark, tables_dir, layout)
     explained = explain(spark, _scoring_features(spark, tables_dir), bundle)
     out = fresh_layout(spark, "explain_users")
-    return rounded(write_explanations(explained, out.explanations))
+    return write_explanations(explained, out.explanations)
 
 
 def daily_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily scoring entry point for 2024-07-31 in the deployment of ``tables_dir``."""
     layout = deployment_layout(spark, tables_dir)
     ensure_model(spark, tables_dir, layout)
-    return rounded(
+    return (
         scoring_pipeline(
             spark, tables.app_events(spark, tables_dir), tables.install_registry(spark, tables_dir), layout, AS_OF
         )

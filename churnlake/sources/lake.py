@@ -52,17 +52,14 @@ def read_event_lake(
 
     The schema is declared, so a column missing from a file reads as null, and
     the filter on ``d`` prunes partitions before any file is listed for reading.
-    With ``tolerant`` (the training scan), missing days, files not named
-    ``*.parquet`` and unreadable files are skipped; without it they raise.
+    Days without a partition give no rows.  With ``tolerant`` (the training
+    scan), files not named ``*.parquet`` are skipped; a damaged Parquet file
+    always raises, so no rows go missing unseen.
     ``event_time_ts`` is the parsed event time, null when unparseable; no row is dropped.
     """
     reader = spark.read.schema(_lake_schema(list(columns))).option("basePath", root)
     if tolerant:
-        reader = (
-            reader.option("pathGlobFilter", "*.parquet")
-            .option("ignoreMissingFiles", "true")
-            .option("ignoreCorruptFiles", "true")
-        )
+        reader = reader.option("pathGlobFilter", "*.parquet")
     df = reader.parquet(root)
     if start is not None:
         df = df.where(F.col("d") >= F.lit(_date(start)))

@@ -9,8 +9,15 @@ from churnlake.sources.storage import read_latest_snapshot, write_snapshot
 
 # Keep microseconds in the CSV text (Spark's default format cuts them to milliseconds) and keep
 # surrounding spaces: user ids are compared as exact text, so 'abc ' and 'abc' are different users.
+# Ids may be empty or hold quotes, commas, backslashes and line breaks; null has a mark of its own.
 CSV_OPTIONS = {
     "header": "true",
+    "mode": "FAILFAST",
+    "nullValue": "\u0000null",
+    "emptyValue": "",
+    "quoteAll": "true",
+    "escape": '"',
+    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -28,12 +35,11 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(schemas.INSTALL_REGISTRY)
         .options(**CSV_OPTIONS)
-        .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
 def read_latest_registry(spark: SparkSession, root: str) -> DataFrame:
     return read_latest_snapshot(
-        spark, root, schema=schemas.INSTALL_REGISTRY, fmt="csv", mode="FAILFAST", **CSV_OPTIONS
+        spark, root, schema=schemas.INSTALL_REGISTRY, fmt="csv", **CSV_OPTIONS
     )

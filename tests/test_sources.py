@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnlake import schemas
 from churnlake.config import EVENT_COLUMNS
+from churnlake.models.encoding import apply_segment_encoder, fit_segment_encoder
 from churnlake.sources import lake, registry, storage, tables
 from churnlake.sources.storage import job_folder
 
@@ -24,14 +26,16 @@ def test_tolerant_lake_read_skips_missing_days_and_stray_files(spark, sf001):
     day_dir = _local(f"{root}/d=2024-04-03")
     with open(os.path.join(day_dir, "notes.txt"), "w") as fh:  # made-up stray file for the test
         fh.write("not parquet")
-    with open(os.path.join(day_dir, "broken.parquet"), "wb") as fh:  # made-up corrupt file for the test
-        fh.write(b"PAR1 not really parquet")
     got = lake.read_event_lake(spark, root, "2024-04-02", "2024-04-06")
     want = events.where(F.col("d").between("2024-04-02", "2024-04-06") & (F.col("d") != "2024-04-05"))
     assert got.count() == want.count()
     assert got.columns == [*EVENT_COLUMNS, "d", "event_time_ts"]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or "d#" in plan
+    with open(os.path.join(day_dir, "broken.parquet"), "wb") as fh:  # made-up corrupt file for the test
+        fh.write(b"PAR1 not really parquet")
+    with pytest.raises(Exception, match="broken.parquet"):
+        lake.read_event_lake(spark, root, "2024-04-02", "2024-04-06").collect()
 
 
 def test_missing_column_reads_as_null(spark):
@@ -91,3 +95,19 @@ def test_read_all_snapshots_tags_rows_with_their_run(spark):
     os.makedirs(_local(f"{root}/tmp"))  # a folder not named by a run
     rows = sorted((r["run_id"], r["x"]) for r in storage.read_all_snapshots(spark, root).collect())
     assert rows == [("2024-01-01_00-00-00", 1), ("2024-01-01_00-00-00", 2), ("2024-01-02", 3)]
+
+
+def test_registry_csv_keeps_every_id(spark):
+    ids = ["", " ", "a b ", 'quo"te', '"', "com,ma", "back\\slash", "\\", "line\nbreak", "line\r\nbreak", "null", "é"]
+    rows = [(i, dt.datetime(2024, 1, 1, 0, 0, 0, k)) for k, i in enumerate(ids)]
+    table = spark.createDataFrame(rows, schemas.INSTALL_REGISTRY)
+    root = f"{job_folder(spark, 'registry-test')}/registry"
+    assert sorted(map(tuple, registry.write_registry_snapshot(table, root).collect())) == sorted(rows)
+    assert sorted(map(tuple, registry.read_latest_registry(spark, root).collect())) == sorted(rows)
+
+
+def test_segment_indicators_keep_values_that_differ_in_case(spark):
+    rows = spark.createDataFrame([("u", "DE", "iOS"), ("v", "DE", "ios")], "user_id string, country string, device_type string")
+    result = apply_segment_encoder(rows, fit_segment_encoder(rows))
+    assert result.columns[3:] == ["country_DE", "device_type_iOS", "device_type_ios_2"]
+    assert sorted(tuple(r)[3:] for r in result.collect()) == [(1, 0, 1), (1, 1, 0)]
