@@ -1,11 +1,14 @@
 """Byte-pair encoding by backtracking over longest matches, and decoding by an offset table.
 
-An Aho-Corasick automaton finds every vocabulary token that starts at each place
-of a word.  The encoder takes the longest one that may follow the token before
-it, and steps back where none fits.  Two tokens may follow each other when
-merging their joined text gives the same two tokens; these answers fill a
+An Aho-Corasick automaton finds every vocabulary token that ends at each place
+of a word, longest first.  From the end of the word, the encoder takes the
+longest one that may stand before the token after it, and steps back where none
+fits.  Two tokens may stand side by side when no merge rule would have joined
+pieces across their border while the two were being built; these answers fill a
 pair-compatibility table.  A sequence whose neighbours are all compatible is
-exactly what the merge rules produce.
+exactly what the merge rules produce, and there is only one.
+
+Words seen for the first time go through these steps many at once, as arrays.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,9 +32,11 @@ from churnlake.llm.common import read_table, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct white-space separated strings whose encoding a worker remembers at once.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 # Last characters of a word are moved to this private plane, where "last" is part of the symbol.
 _LAST = 0xF0000
+# Rank of a merge that no rule makes.
+_NEVER = 1 << 60
 
 
 def _byte_symbols() -> str:
@@ -57,13 +63,29 @@ class Encoder:
         self.ranks = {(self._symbols(a), self._symbols(b)): r for r, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.words = regex.compile(next(p["pattern"]["Regex"] for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
-        self.bytes = _byte_symbols()
-        self.compatible: dict[tuple[str, str], bool] = {}
+        words = next(p["pattern"]["Regex"] for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words_and_breaks = regex.compile(rf"{words}|\n")
+        self.symbol_codes = np.array([ord(c) for c in _byte_symbols()], np.uint32)
+        self.compatible: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
-            if self._merged(token) == [token]:
-                self.automaton.add_word(token, token)
+        self.lengths = np.zeros(max(self.ids.values()) + 1, np.int64)
+        # The pieces that stand at each token's left and right edge while it is built, and the rank of the merge that ends each.
+        self.left: dict[int, list[tuple[str, int]]] = {}
+        self.right: dict[int, list[tuple[str, int]]] = {}
+        for token, i in sorted(self.ids.items(), key=lambda t: len(t[0])):
+            if len(token) == 1:
+                self.left[i] = self.right[i] = [(token, _NEVER)]
+            elif halves := self._last_merge(token):
+                rank, (a, b) = self.ranks[halves], (self.ids[h] for h in halves)
+                self.left[i] = [*self.left[a][:-1], (halves[0], rank), (token, _NEVER)]
+                self.right[i] = [*self.right[b][:-1], (halves[1], rank), (token, _NEVER)]
+            else:
+                continue  # the merge rules never produce it
+            self.lengths[i] = len(token)
+        # The automaton looks through the branches of a node in the order they were added: frequent tokens, merged early, go first.
+        for token, i in sorted(self.ids.items(), key=lambda t: (len(t[0]) == 1, t[1])):
+            if self.lengths[i]:
+                self.automaton.add_word(token, i)
         self.automaton.make_automaton()
         names = {i: t for t, i in self.vocabulary.items()} | {i: t for t, i in self.special.items()}
         pieces = [names.get(i, "").encode() for i in range(max(names) + 1)]
@@ -76,59 +98,96 @@ class Encoder:
         token = token.removesuffix(self.suffix)
         return token[:-1] + chr(ord(token[-1]) + _LAST)
 
-    def _merged(self, symbols: str) -> list[str]:
-        """Apply the merge rules one by one, lowest rank first; used on tokens and pairs of them."""
-        parts = list(symbols)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+    def _last_merge(self, token: str) -> tuple[str, str] | None:
+        """The two pieces that the merge rules, applied lowest rank first, join last to make ``token``; none if they don't make it."""
+        parts = list(token)
+        while len(parts) > 2:
+            rank, at = min((self.ranks.get(p, _NEVER), i) for i, p in enumerate(zip(parts, parts[1:])))
+            if rank == _NEVER:
+                return None
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _fits(self, a: str, b: str) -> bool:
-        known = self.compatible.get((a, b))
-        if known is None:
-            known = self.compatible[a, b] = self._merged(a + b) == [a, b]
-        return known
-
-    def _word(self, word: str) -> list[int]:
-        symbols = "".join(self.bytes[b] for b in word.encode())
-        symbols = symbols[:-1] + chr(ord(symbols[-1]) + _LAST)
-        starting: list[list[str]] = [[] for _ in symbols]
-        for end, token in self.automaton.iter(symbols):
-            starting[end + 1 - len(token)].append(token)
-        chosen: list[str] = []
-        at, dead = 0, set()
-        untried = [starting[0].copy()]
-        while at < len(symbols):
-            options = untried[-1]
-            while options:
-                token = options.pop()
-                if at + len(token) not in dead and (not chosen or self._fits(chosen[-1], token)):
-                    chosen.append(token)
-                    at += len(token)
-                    untried.append(starting[at].copy() if at < len(symbols) else [])
-                    break
+        return tuple(parts) if tuple(parts) in self.ranks else None
+
+    def _fits(self, a: int, b: int) -> bool:
+        """Whether token ``b`` may follow token ``a``: no merge across their border comes before those that build the two."""
+        lefts, rights = iter(self.right[a]), iter(self.left[b])
+        (x, x_until), (y, y_until) = next(lefts), next(rights)
+        while True:
+            rank = self.ranks.get((x, y), _NEVER)
+            # Of equal merges the leftmost comes first.
+            if rank < x_until and rank <= y_until:
+                return False
+            if x_until == y_until == _NEVER:
+                return True
+            if x_until <= y_until:
+                x, x_until = next(lefts)
             else:
-                # No token fits here: this place cannot end the token before it.
-                dead.add(at)
-                untried.pop()
-                at -= len(chosen.pop())
-        return [self.ids[t] for t in chosen]
-
-    def chunk(self, text: str) -> list[int]:
-        """Token ids of a text without white space, as the whole normalisation, splitting and merging gives them."""
-        ids = []
-        for part in self.split_special.split(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                # Lower-casing goes character by character, so a final sigma stays an ordinary one.
-                lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for word in self.words.findall(lowered):
-                    ids += self._word(word)
-        return ids
+                y, y_until = next(rights)
+
+    def _compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pairs, which = np.unique(a << 32 | b, return_inverse=True)
+        known = self.compatible
+        fits = []
+        for pair in pairs.tolist():
+            if (answer := known.get(pair)) is None:
+                answer = known[pair] = self._fits(pair >> 32, pair & 0xFFFFFFFF)
+            fits.append(answer)
+        return np.array(fits, bool)[which]
+
+    def _backtrack(self, symbols: str, ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of many words written one after another, and the place of each one's last symbol."""
+        matches = np.fromiter(chain.from_iterable(self.automaton.iter(symbols)), np.int64).reshape(-1, 2)
+        token_at = matches[:, 1]
+        stops = np.cumsum(np.bincount(matches[:, 0], minlength=len(symbols)))
+        option = np.concatenate([[0], stops[:-1]])  # the next match to try at each place
+        chosen = np.full(len(symbols), -1)
+        came_from = np.full(len(symbols), -1)  # the place where the token after this one ends
+        at = np.flatnonzero(ends_word)
+        while len(at):
+            spent = option[at] == stops[at]
+            # Where no token fits, the token after this place was wrong: go back and try its next shorter one.
+            back = came_from[at[spent]]
+            chosen[back] = -1
+            at = at[~spent]
+            token = token_at[option[at]]
+            option[at] += 1
+            after = came_from[at]
+            inner = np.flatnonzero(after >= 0)
+            fits = np.ones(len(at), bool)
+            fits[inner] = self._compatible(token[inner], chosen[after[inner]])
+            chosen[at[fits]] = token[fits]
+            before = at[fits] - self.lengths[token[fits]]
+            unfinished = (before >= 0) & ~ends_word[before]
+            came_from[before[unfinished]] = at[fits][unfinished]
+            at = np.concatenate([back, at[~fits], before[unfinished]])
+        places = np.flatnonzero(chosen >= 0)
+        return chosen[places], places
+
+    def _plain(self, chunks: list[str]) -> list[np.ndarray]:
+        """Token ids of each of several texts without white space or special tokens."""
+        # Lower-casing goes character by character, so a final sigma stays an ordinary one.
+        lowered = unicodedata.normalize("NFC", "\n".join(chunks)).replace("Σ", "σ").lower()
+        # Words hold no white space: here a space ends a word, and a line break a chunk.
+        text = np.frombuffer(" ".join([*self.words_and_breaks.findall(lowered), ""]).encode(), np.uint8)
+        kept = np.flatnonzero((text != 32) & (text != 10))
+        if not len(kept):
+            return [np.zeros(0, np.int32) for _ in chunks]
+        ends_word = text[kept + 1] == 32
+        symbols = (self.symbol_codes[text[kept]] + _LAST * ends_word.astype(np.uint32)).astype("<u4").tobytes().decode("utf-32-le")
+        tokens, places = self._backtrack(symbols, ends_word)
+        chunk = np.cumsum(text == 10)[kept[places]]
+        return np.split(tokens.astype(np.int32), np.searchsorted(chunk, np.arange(1, len(chunks))))
+
+    def encode_chunks(self, chunks: list[str]) -> list[np.ndarray]:
+        """Token ids of each text, none of which holds white space, as the whole normalisation, splitting and merging gives them."""
+        if not chunks:
+            return []
+        special = [i for i, c in enumerate(chunks) if self.split_special.search(c)] if self.split_special.search("\n".join(chunks)) else []
+        found = self._plain(chunks)
+        for i in special:
+            parts = [p for p in self.split_special.split(chunks[i]) if p]
+            found[i] = np.concatenate([[self.special[p]] if p in self.special else self._plain([p])[0] for p in parts]).astype(np.int32)
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary texts of ``ids`` joined by one space, gathered through the offset table."""
@@ -143,21 +202,39 @@ class Encoder:
         return out[:-1].tobytes().decode()
 
 
-class _Remembered(dict):
+class _Memory:
+    """Token ids of the white-space separated strings seen so far, one after another in a single array."""
+
     def __init__(self, encoder: Encoder):
         self.encoder = encoder
-
-    def __missing__(self, chunk: str) -> np.ndarray:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = ids = np.array(self.encoder.chunk(chunk), np.int32)
-        return ids
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.edges = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def encode(self, texts: list[list[str]]) -> pa.ListArray:
+        """Token ids of each text, given as its white-space separated strings."""
+        if len(self.places) > REMEMBERED:
+            self._clear()
+        new = list(set().union(*texts).difference(self.places))
+        found = self.encoder.encode_chunks(new)
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, *found])
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(texts)), np.int64)
+        lengths = self.edges[at + 1] - self.edges[at]
+        stops = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(self.edges[at] - stops[:-1], lengths) + np.arange(stops[-1])]
+        texts_end = np.concatenate([[0], np.cumsum([len(chunks) for chunks in texts], dtype=np.int64)])
+        return pa.ListArray.from_arrays(stops[texts_end].astype(np.int32), ids)
 
 
 @lru_cache(maxsize=1)
-def _worker(definition: str) -> tuple[Encoder, _Remembered]:
+def _worker(definition: str) -> tuple[Encoder, _Memory]:
     encoder = Encoder(definition)
-    return encoder, _Remembered(encoder)
+    return encoder, _Memory(encoder)
 
 
 # Control characters that Python's split() removes but the splitting rule keeps.
@@ -165,19 +242,18 @@ _KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
+def _chunks(text: str | None) -> list[str]:
+    text = text or ""
+    return [c for c in _SPACES.split(text) if c] if _KEPT_CONTROLS.search(text) else text.split()
+
+
 def _encode_texts(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, remembered = _worker(definition.value)
+        _, memory = _worker(definition.value)
         for batch in batches:
             for part in text_slices(batch):
-                found = []
-                for text in part.column("text").to_pylist():
-                    text = text or ""
-                    chunks = filter(None, _SPACES.split(text)) if _KEPT_CONTROLS.search(text) else text.split()
-                    ids = [remembered[c] for c in chunks]
-                    found.append(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-                edges = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(edges, np.concatenate(found))], ["id", "token_ids"])
+                ids = memory.encode([_chunks(t) for t in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "token_ids"])
 
     return run
 
