@@ -32,7 +32,7 @@ from churnlake.llm.common import read_table, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct white-space separated strings whose encoding a worker remembers at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 # Last characters of a word are moved to this private plane, where "last" is part of the symbol.
 _LAST = 0xF0000
 # Rank of a merge that no rule makes.
@@ -57,8 +57,7 @@ class Encoder:
         model = json.loads(definition)
         rules = model["model"]
         self.suffix = rules["end_of_word_suffix"]
-        self.vocabulary = rules["vocab"]
-        self.ids = {self._symbols(t): i for t, i in self.vocabulary.items()}
+        self.ids = {self._symbols(t): i for t, i in rules["vocab"].items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in rules["merges"]]
         self.ranks = {(self._symbols(a), self._symbols(b)): r for r, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -87,10 +86,6 @@ class Encoder:
             if self.lengths[i]:
                 self.automaton.add_word(token, i)
         self.automaton.make_automaton()
-        names = {i: t for t, i in self.vocabulary.items()} | {i: t for t, i in self.special.items()}
-        pieces = [names.get(i, "").encode() for i in range(max(names) + 1)]
-        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-        self.text = np.frombuffer(b"".join(pieces), np.uint8)
 
     def _symbols(self, token: str) -> str:
         if not token.endswith(self.suffix) or token == self.suffix:
@@ -189,6 +184,17 @@ class Encoder:
             found[i] = np.concatenate([[self.special[p]] if p in self.special else self._plain([p])[0] for p in parts]).astype(np.int32)
         return found
 
+
+class Decoder:
+    """Gives the text of token ids from one string of all vocabulary texts and the offset of each."""
+
+    def __init__(self, definition: str):
+        model = json.loads(definition)
+        names = {i: t for t, i in model["model"]["vocab"].items()} | {t["id"]: t["content"] for t in model["added_tokens"]}
+        pieces = [names.get(i, "").encode() for i in range(max(names) + 1)]
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+        self.text = np.frombuffer(b"".join(pieces), np.uint8)
+
     def decode(self, ids: np.ndarray) -> str:
         """The vocabulary texts of ``ids`` joined by one space, gathered through the offset table."""
         if not len(ids):
@@ -232,9 +238,13 @@ class _Memory:
 
 
 @lru_cache(maxsize=1)
-def _worker(definition: str) -> tuple[Encoder, _Memory]:
-    encoder = Encoder(definition)
-    return encoder, _Memory(encoder)
+def _worker_memory(definition: str) -> _Memory:
+    return _Memory(Encoder(definition))
+
+
+@lru_cache(maxsize=1)
+def _worker_decoder(definition: str) -> Decoder:
+    return Decoder(definition)
 
 
 # Control characters that Python's split() removes but the splitting rule keeps.
@@ -249,7 +259,7 @@ def _chunks(text: str | None) -> list[str]:
 
 def _encode_texts(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, memory = _worker(definition.value)
+        memory = _worker_memory(definition.value)
         for batch in batches:
             for part in text_slices(batch):
                 ids = memory.encode([_chunks(t) for t in part.column("text").to_pylist()])
@@ -260,11 +270,11 @@ def _encode_texts(definition):
 
 def _decode_ids(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _worker(definition.value)
+        decoder = _worker_decoder(definition.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [encoder.decode(ids.values.to_numpy()) for ids in part.column("token_ids")]
+                texts = [decoder.decode(ids.values.to_numpy()) for ids in part.column("token_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return run
