@@ -10,16 +10,17 @@ day-by-day procedure defines them:
 * A user is a scoring target on exactly one day: install date plus
   ``days_ago``, provided they are registered by then.
 
-So the lake range is read once, not once per day, and no day waits on the
-previous one.  The registry of day D is the starting registry plus the
+So the lake is read once for many days, not once per day, and no day waits on
+the previous one.  The registry of day D is the starting registry plus the
 additions of days up to D; additions are stored partitioned by day, which
-keeps every day's registry readable.  A rerun resumes after the last day
-recorded as complete.
+keeps every day's registry readable.  Days are
+stored a slice at a time, and a rerun resumes after the last stored slice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,12 +33,14 @@ from churnlake.operators.features import featurize
 
 from churnlake.plans.layout import Layout, fresh_layout
 from churnlake.sources import tables
-from churnlake.sources.storage import path_exists, read_text_file, write_text_file
+from churnlake.sources.storage import list_folder, path_exists
 
 DateLike = str | dt.date
 
 REPLAY_START, REPLAY_END = "2024-06-01", "2024-07-31"
 BACKFILL_START, BACKFILL_END = "2024-07-01", "2024-07-31"
+# Days computed and stored together: fewer repeat less work after a stop, more read the lake less often.
+COMMIT_DAYS = 31
 
 ADDITIONS_SCHEMA = T.StructType(
     [
@@ -71,8 +74,35 @@ def registry_additions_by_day(
     )
 
 
-def _progress_path(root: str) -> str:
-    return f"{root}/_completed_through"
+def _complete_slices(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
+    """Last day and folder of every completely written slice of days under ``root``, in order."""
+    names = [name for name, is_dir in list_folder(spark, root) if is_dir and path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    return sorted((_date(name.removeprefix("slice=")[:10]), f"{root}/{name}") for name in names)
+
+
+def _write_missing_days(
+    spark: SparkSession, root: str, start: dt.date, end: dt.date, commit_days: int, rows_of_days: Callable[[dt.date, dt.date], DataFrame]
+) -> None:
+    """Store ``rows_of_days(first, last)`` for the days of ``start..end`` that ``root`` lacks, ``commit_days`` at a time.
+
+    Every slice is a folder of its own and counts once its write has finished,
+    so what a stopped run left behind is never read and the next run repeats
+    only the days of that slice.
+    """
+    slices = _complete_slices(spark, root)
+    first = max(start, slices[-1][0] + dt.timedelta(days=1)) if slices else start
+    while first <= end:
+        last = min(end, first + dt.timedelta(days=commit_days - 1))
+        attempts = sum(name.startswith(f"slice={last}") for name, _ in list_folder(spark, root))
+        rows_of_days(first, last).write.partitionBy("as_of").parquet(f"{root}/slice={last}_{attempts + 1}")
+        first = last + dt.timedelta(days=1)
+
+
+def _read_additions(spark: SparkSession, root: str) -> DataFrame:
+    folders = [folder for _, folder in _complete_slices(spark, root)]
+    if not folders:
+        return spark.createDataFrame([], ADDITIONS_SCHEMA)
+    return spark.read.schema(ADDITIONS_SCHEMA).option("basePath", root).parquet(*folders).select(ADDITIONS_SCHEMA.fieldNames())
 
 
 def replay_registry(
@@ -83,24 +113,22 @@ def replay_registry(
     start: DateLike,
     end: DateLike,
     lookback_days: int = WINDOWS.lookback_days,
+    commit_days: int = COMMIT_DAYS,
 ) -> DataFrame:
     """Apply the daily registry merge for every day of ``start..end``; returns all additions so far.
 
-    Additions are appended under ``root`` partitioned by ``as_of``, then the
-    last completed day is recorded.  A rerun continues after that day, from
-    the registry the completed days left.
+    Additions are stored under ``root`` partitioned by ``as_of``, a slice of
+    ``commit_days`` at a time.  A rerun continues after the last stored day,
+    from the registry the stored days left.
     """
-    s, e = _date(start), _date(end)
-    done = _date(read_text_file(spark, _progress_path(root)).strip()) if path_exists(spark, _progress_path(root)) else None
-    if done is None or done < e:
-        first_day = s if done is None else max(s, done + dt.timedelta(days=1))
-        base = registry.select("user_id")
-        if done is not None:
-            base = base.unionByName(spark.read.schema(ADDITIONS_SCHEMA).parquet(root).select("user_id"))
-        additions = registry_additions_by_day(events, base, first_day, e, lookback_days)
-        additions.write.mode("append").partitionBy("as_of").parquet(root)
-        write_text_file(spark, _progress_path(root), e.isoformat())
-    return spark.read.schema(ADDITIONS_SCHEMA).parquet(root).where(F.col("as_of") <= F.lit(e))
+    e = _date(end)
+
+    def additions(first: dt.date, last: dt.date) -> DataFrame:
+        known = registry.select("user_id").unionByName(_read_additions(spark, root).select("user_id"))
+        return registry_additions_by_day(events, known, first, last, lookback_days)
+
+    _write_missing_days(spark, root, _date(start), e, commit_days, additions)
+    return _read_additions(spark, root).where(F.col("as_of") <= F.lit(e))
 
 
 def registry_as_of(registry: DataFrame, additions: DataFrame, day: DateLike) -> DataFrame:
@@ -210,15 +238,14 @@ def backfill_layout_features(
     """Backfill ``start..end`` into ``layout.features`` partitioned by day, resuming after completed days."""
     additions = replay_registry(spark, events, registry, f"{layout.root}/registry_additions", REPLAY_START, end)
     root = f"{layout.root}/backfill_features"
-    done = _date(read_text_file(spark, _progress_path(root)).strip()) if path_exists(spark, _progress_path(root)) else None
-    e = _date(end)
-    if done is None or done < e:
-        first_day = _date(start) if done is None else max(_date(start), done + dt.timedelta(days=1))
-        feats = backfill_features(events, registry, additions, first_day, e)
-        feats.write.mode("append").partitionBy("as_of").parquet(root)
-        write_text_file(spark, _progress_path(root), e.isoformat())
-    out = spark.read.parquet(root).where(F.col("as_of").between(F.lit(_date(start)), F.lit(e)))
-    return out.select("as_of", "user_id", *FEATURE_COLUMNS)
+    s, e = _date(start), _date(end)
+
+    def features(first: dt.date, last: dt.date) -> DataFrame:
+        return backfill_features(events, registry, additions, first, last)
+
+    _write_missing_days(spark, root, s, e, COMMIT_DAYS, features)
+    out = spark.read.option("basePath", root).parquet(*[folder for _, folder in _complete_slices(spark, root)])
+    return out.where(F.col("as_of").between(F.lit(s), F.lit(e))).select("as_of", "user_id", *FEATURE_COLUMNS)
 
 
 def backfill_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,24 @@ def test_replay_resumes_after_a_stop(spark, sf001):
     assert again.count() == fresh.count()
 
 
+def test_replay_ignores_what_a_stopped_write_left(spark, sf001):
+    from churnlake.sources import tables
+    from churnlake.sources.storage import job_folder
+
+    events, registry = tables.app_events(spark, sf001), tables.install_registry(spark, sf001)
+    root = f"{job_folder(spark, 'replay-stop-test')}/additions"
+    backfill.replay_registry(spark, events, registry, root, "2024-06-01", "2024-06-10")
+    # A write that ended before its success marker: all its rows are there, but the slice is not complete.
+    unfinished = backfill.registry_additions_by_day(events, registry.select("user_id"), dt.date(2024, 6, 11), dt.date(2024, 6, 20))
+    unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("as_of").parquet(f"{root}/slice=2024-06-20_1")
+    resumed = backfill.replay_registry(spark, events, registry, root, "2024-06-01", "2024-06-30", commit_days=10)
+    con = _day_by_day(sf001, "2024-06-01", "2024-06-30")
+    assert resumed.count() == resumed.select("user_id").distinct().count() > 0
+    assert_same_rows(backfill.registry_as_of(registry, resumed, "2024-06-30"), con, "SELECT * FROM reg")
+    con = _day_by_day(sf001, "2024-06-01", "2024-06-15")
+    assert_same_rows(backfill.registry_as_of(registry, resumed, "2024-06-15"), con, "SELECT * FROM reg")
+
+
 def test_feature_drift_matches_a_direct_computation(spark, sf001):
     from churnlake.config import FEATURE_COLUMNS
     from churnlake.plans import featuresets, registry
