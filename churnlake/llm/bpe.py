@@ -33,6 +33,8 @@ from churnlake.llm.common import read_table, text_slices
 VOCABULARY = "word_bpe_49k.json"
 # Distinct white-space separated strings whose encoding a worker remembers at once.
 REMEMBERED = 500_000
+# Pairs of tokens in a worker's pair-compatibility table before it starts anew.
+REMEMBERED_PAIRS = 1_000_000
 # Last characters of a word are moved to this private plane, where "last" is part of the symbol.
 _LAST = 0xF0000
 # Rank of a merge that no rule makes.
@@ -122,6 +124,8 @@ class Encoder:
     def _compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         pairs, which = np.unique(a << 32 | b, return_inverse=True)
         known = self.compatible
+        if len(known) > REMEMBERED_PAIRS:
+            known.clear()
         fits = []
         for pair in pairs.tolist():
             if (answer := known.get(pair)) is None:

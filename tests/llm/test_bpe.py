@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm.bpe import VOCABULARY, Encoder, decode_tokens, encode_texts, encoded_documents, load_definition
+from churnlake.llm.bpe import VOCABULARY, decode_tokens, encode_texts, encoded_documents, load_definition
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
