@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,8 @@ COMMON_SLOTS = 1 << 23
 
 # Words of the shorter signature that tiles compare; the longer one folds into it.
 COARSE_WORDS = 8
+# Rounds of contracting links whose moves are followed in one plan before their outcome is stored.
+ROUNDS_PER_PLAN = 5
 
 _NODE_TYPE = "id long, n long, node long, entries array<long>, bits binary, coarse array<long>"
 
@@ -192,19 +195,22 @@ def connected(links: DataFrame) -> DataFrame:
     links accordingly, until none is left.  Nodes without links are not listed.
     """
     both = links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a"))
-    edges = stored(both.distinct(), "components")
+    edges = stored(both, "components")
     roots = edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
-    while not edges.isEmpty():
+    for turn in count(1):
+        if edges.isEmpty():
+            return roots
         moves = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "components")
         step = moves.select(F.col("a").alias("root"), "to")
-        roots = stored(roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "components")
+        roots = roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+        if turn % ROUNDS_PER_PLAN == 0:
+            roots = stored(roots, "components")
         edges = (
             edges.join(moves, "a").select(F.col("to").alias("x"), F.col("b").alias("a"))
             .join(moves, "a").select(F.col("x").alias("a"), F.col("to").alias("b"))
             .where("a <> b").distinct()
         )
         edges = stored(edges, "components")
-    return roots
 
 
 def _band(shift: float = 0.0) -> Column:
