@@ -58,6 +58,17 @@ def join_per_user(events: DataFrame, stats: DataFrame, hot_share: int = HOT_USER
     return hot_rows.unionByName(cold_rows)
 
 
+def join_cohort(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Events of the cohort's users with the cohort's columns; no task receives all rows of a hot user.
+
+    Counting each user's rows first reads one more column pass of ``events``,
+    and combines them before the shuffle.  A user listed twice in ``cohort``
+    gets their events once per row, as in a plain join.
+    """
+    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    return join_per_user(events, cohort.join(counts, "user_id"))
+
+
 def with_day_offset(clean: DataFrame, installs: DataFrame | None = None) -> DataFrame:
     """Cleaned events with ``install_time`` and ``day``: whole 24-hour periods since install.
 

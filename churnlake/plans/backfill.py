@@ -30,6 +30,7 @@ from churnlake.config import FEATURE_COLUMNS, WINDOWS
 from churnlake.functions import calendar_date, parse_event_time
 from churnlake.operators.cleaning import clean_events
 from churnlake.operators.features import featurize
+from churnlake.operators.installs import join_cohort
 
 from churnlake.plans.layout import Layout, fresh_layout
 from churnlake.sources import tables
@@ -206,7 +207,7 @@ def backfill_features(
     """
     targets = scoring_targets(registry, additions, start, end, days_ago)
     s = _date(start) - dt.timedelta(days=lookback_days)
-    rows = events.where(F.col("d").between(F.lit(s), F.lit(_date(end)))).join(targets, "user_id")
+    rows = join_cohort(events.where(F.col("d").between(F.lit(s), F.lit(_date(end)))), targets)
     rows = rows.where(F.col("d").between(F.date_sub("as_of", lookback_days), F.col("as_of")))
     extract = rows.select(
         "user_id",

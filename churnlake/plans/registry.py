@@ -150,7 +150,7 @@ def training_extract(
         rows = lake.read_event_lake(spark, lake_root, bounds.scan_start, bounds.scan_end, EVENT_COLUMNS)
     else:
         rows = lake.partition_range(events, bounds.scan_start, bounds.scan_end)
-    rows = rows.join(cohort.select("user_id", "estimated_install_time"), "user_id")
+    rows = installs.join_cohort(rows, cohort.select("user_id", "estimated_install_time"))
     t = parse_event_time("event_time")
     out = rows.select(
         "user_id",
@@ -183,7 +183,7 @@ def scoring_extract(
     lookback = lake.scan_lookback_events(events, as_of, lookback_days)
     merged, _ = refresh_registry(registry, lookback, layout, run_id)
     target = installs.require_rows(installs.cohort_by_day(merged, as_of, days_ago), "scoring cohort")
-    rows = lookback.join(target.select("user_id"), "user_id", "left_semi")
+    rows = installs.join_cohort(lookback, target.select("user_id").distinct())
     extract = rows.select(
         "user_id",
         F.col("event_time_ts").alias("event_time"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from churnlake.operators import installs
 from churnlake.plans import featuresets, registry
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -28,3 +29,13 @@ CASES = [
 def test_job_matches_sql(spark, sf001, name, job, sql):
     n = assert_same_rows(job(spark, sf001), duck(sf001), sql)
     assert n > 0
+
+
+def test_cohort_join_with_a_dominant_user_matches_a_plain_join(spark):
+    users = ["busy"] * 5000 + [f"u{i}" for i in range(300)] * 3 + [None] * 4
+    events = spark.createDataFrame(list(enumerate(users)), "event long, user_id string").repartition(4)
+    cohort = spark.createDataFrame([("busy", 1), ("u1", 2), ("u2", 3), ("u2", 4), ("absent", 5)], "user_id string, value int")
+    columns = ["user_id", "event", "value"]
+    expected = events.join(cohort, "user_id").select(columns).collect()
+    assert sorted(installs.join_cohort(events, cohort).select(columns).collect()) == sorted(expected)
+    assert installs.join_cohort(events, cohort.where("false")).isEmpty()
