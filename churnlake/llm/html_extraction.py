@@ -1,11 +1,13 @@
 """Main text of web pages by tag-path ratios.
 
-Every block of text has a tag path, the chain of elements from the root to it.
-Paragraphs of an article share a path and hold much text with punctuation;
-menus and notices hold little.  Text length and punctuation are summed per
-path, smoothed over neighbouring blocks and fused into one value.  Paths above
-a threshold mark the elements that hold the content, and all blocks in these
-are taken, so that short paragraphs and headings stay.
+Every block of text has a tag path, the chain of elements and their classes
+from the root to it.  Paragraphs of an article share a path and hold much text
+with punctuation; menus, teasers and short comments hold little.  Text length
+and punctuation are summed per path, smoothed over neighbouring blocks and
+fused into one value.  Paths above a threshold mark the sections that hold the
+content.  Paragraphs, lists and headings directly in these are taken whatever
+their length, but a section inside another needs a path of its own above the
+threshold.  Headings above a section of content are taken too.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,10 @@ from churnlake.llm.common import read_table, text_slices
 
 # A path is content from this share of the page's highest fused value.
 THRESHOLD = 0.25
-# Weights of a block's own path and its neighbours' in smoothing.
-KERNEL = np.array([0.25, 0.5, 0.25])
+# Weight of each neighbour's path in smoothing, if it is in the same section.
+NEIGHBOUR = 0.25
+# Factor on the values inside a page's only article or main element; several are often teasers.
+ARTICLE_WEIGHT = 1.5
 
 # Elements whose text no reader sees, elements without content, and elements inside a line of text.
 HIDDEN = "script style noscript template textarea select svg iframe object title"
@@ -39,6 +44,11 @@ AROUND_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
 ARTICLE = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are part of the section around them; all others are sections.
+FLOW = HEADINGS | frozenset(
+    "address blockquote caption center dd details dl dt fieldset figcaption figure header hgroup li ol p pre summary table tbody td tfoot th thead tr ul".split()
+)
 # Opening one of these closes an open element of the same group.
 CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 BLOCKS_CLOSE_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -48,36 +58,48 @@ _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[/!?][^>]*(?:>|\Z)|<[a-z][^<]*\Z",
     re.IGNORECASE | re.DOTALL,
 )
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_MARKED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-def _kind(tag: str, attributes: str, inside: str) -> str:
-    """Whether an element is ``around`` an article, an ``article``, or as its parent is."""
-    if inside == "around":
-        return inside
-    words = {w for found in _MARKED.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())} if "=" in attributes else set()
-    if tag in AROUND or words & AROUND_WORDS or _HIDDEN_ATTRIBUTE.search(attributes) or (tag == "header" and inside != "article"):
-        return "around"
-    return "article" if tag in ARTICLE or "main" in words and tag != "body" else inside
+class Element(NamedTuple):
+    """An element of a page; ``parent``, ``section`` and ``article`` are numbers of elements, 0 for the page itself."""
+
+    tag: str
+    parent: int
+    path: int  # the same for all elements with the same tags and classes from the root
+    section: int  # the innermost section it is in, or itself
+    article: int  # the outermost article or main element it is in, or itself
+    around: bool  # whether it is part of what surrounds an article
+
 
+def _element(tag: str, attributes: str, number: int, parent: int, above: Element, paths: dict[tuple[int, str, str], int]) -> Element:
+    marked = _MARKED.findall(attributes) if "=" in attributes else []
+    words = {w for _, *found in marked for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
+    classes = " ".join("".join(found) for name, *found in marked if name.lower() == "class")
+    around = above.around or tag in AROUND or bool(words & AROUND_WORDS) or bool(_HIDDEN_ATTRIBUTE.search(attributes)) or (tag == "header" and not above.article)
+    article = above.article or (number if tag in ARTICLE or "main" in words and tag != "body" else 0)
+    path = paths.setdefault((above.path, tag, classes), len(paths) + 1)
+    return Element(tag, parent, path, above.section if tag in FLOW else number, article, around)
 
-def text_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, str]]:
-    """The page's blocks of text in order: tag path with element numbers, kind, text with single spaces."""
-    blocks, open_elements, kinds, text, at, number = [], [], [""], [], 0, 0
+
+def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The page's elements, and its blocks of text in order: element number and text with single spaces."""
+    elements, paths = [Element("", 0, 0, 0, 0, False)], {}
+    blocks, open_elements, text, at = [], [0], [], 0
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            blocks.append((tuple(open_elements), kinds[-1], joined))
+            blocks.append((open_elements[-1], joined))
         text.clear()
 
     def close(names: str) -> None:
         """Close the innermost open element of one of these names, and all within it."""
-        for k in range(len(open_elements) - 1, -1, -1):
-            if open_elements[k][0] in names.split():
-                del open_elements[k:], kinds[k + 1 :]
+        for k in range(len(open_elements) - 1, 0, -1):
+            if elements[open_elements[k]].tag in names.split():
+                del open_elements[k:]
                 return
 
     for m in _MARKUP.finditer(page):
@@ -93,42 +115,61 @@ def text_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, str]]
         if m[2]:
             close(tag)
             continue
-        if tag in BLOCKS_CLOSE_P and open_elements and open_elements[-1][0] == "p":
+        if tag in BLOCKS_CLOSE_P and elements[open_elements[-1]].tag == "p":
             close("p")
-        if tag in CLOSES and open_elements and open_elements[-1][0] in CLOSES[tag].split():
+        if tag in CLOSES and elements[open_elements[-1]].tag in CLOSES[tag].split():
             close(CLOSES[tag])
         if tag not in VOID:
-            number += 1
-            open_elements.append((tag, number))
-            kinds.append(_kind(tag, m[4], kinds[-1]))
+            parent = open_elements[-1]
+            open_elements.append(len(elements))
+            elements.append(_element(tag, m[4], len(elements), parent, elements[parent], paths))
     text.append(page[at:])
     end_block()
-    return blocks
+    return elements, blocks
 
 
-def main_text(page: str) -> str:
-    """The article's text: its blocks in page order, joined by one space."""
-    blocks = [(path, kind, text) for path, kind, text in text_blocks(page) if kind != "around"]
-    if any(kind == "article" for _, kind, _ in blocks):
-        blocks = [b for b in blocks if b[1] == "article"]
+def _content_paths(elements: list[Element], blocks: list[tuple[int, str]]) -> set[int]:
+    """Paths whose smoothed and fused value is above the threshold."""
     if not blocks:
-        return ""
-    names = ["/".join(tag for tag, _ in path) for path, _, _ in blocks]
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for name, (_, _, text) in zip(names, blocks):
-        sums[name] += (len(text), len(_PUNCTUATION.findall(text)), 1)
+        return set()
+    holders = [elements[e] for e, _ in blocks]
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for holder, (_, text) in zip(holders, blocks):
+        sums[holder.path] += (len(text), len(_PUNCTUATION.findall(text)), 1)
     # Characters per block of the path, and punctuation per block, along the page.
-    ratios = np.array([[sums[n][0] / sums[n][2], 1 + sums[n][1] / sums[n][2]] for n in names])
-    smooth = np.stack([np.convolve(np.pad(r, 1, "edge"), KERNEL, "valid") for r in ratios.T])
-    fused: dict[str, float] = defaultdict(float)
-    for name, value in zip(names, smooth.prod(0)):
-        fused[name] = max(fused[name], value)
+    means = {path: (chars / n, 1 + marks / n) for path, (chars, marks, n) in sums.items()}
+    ratios = np.array([means[h.path] for h in holders])
+    smooth = ratios.copy()
+    sections = np.array([h.section for h in holders])
+    together = (sections[1:] == sections[:-1])[:, None]
+    step = NEIGHBOUR * np.diff(ratios, axis=0) * together
+    smooth[:-1] += step
+    smooth[1:] -= step
+    only = len({h.article for h in holders} - {0}) == 1
+    fused: dict[int, float] = defaultdict(float)
+    for holder, value in zip(holders, smooth.prod(1).tolist()):
+        fused[holder.path] = max(fused[holder.path], value * (ARTICLE_WEIGHT if only and holder.article else 1))
     level = THRESHOLD * max(fused.values())
-    holders = {path[:-1] for name, (path, _, _) in zip(names, blocks) if fused[name] >= level}
-    inside = lambda path: any(path[:k] in holders for k in range(len(path) + 1))
-    articles = {path[: 1 + max(k for k, (tag, _) in enumerate(path) if tag in ARTICLE)] for path, kind, _ in blocks if kind == "article" and any(tag in ARTICLE for tag, _ in path)}
-    holders |= articles
-    return " ".join(text for path, _, text in blocks if inside(path))
+    return {path for path, value in fused.items() if value >= level}
+
+
+def main_text(page: str) -> str:
+    """The article's text: its blocks in page order, joined by one space."""
+    elements, blocks = text_blocks(page)
+    blocks = [(e, text) for e, text in blocks if not elements[e].around]
+    content = _content_paths(elements, blocks)
+    sections = {elements[e].section for e, _ in blocks if elements[e].path in content}
+    taken, leading = [], set()  # leading: elements with content further down the page
+    for e, text in reversed(blocks):
+        element = elements[e]
+        if element.section in sections:
+            taken.append(text)
+            while e and e not in leading:
+                leading.add(e)
+                e = elements[e].parent
+        elif element.tag in HEADINGS and element.section in leading and elements[element.section].tag not in ("", "html", "body"):
+            taken.append(text)
+    return " ".join(reversed(taken))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

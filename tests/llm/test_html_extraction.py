@@ -24,6 +24,12 @@ LONG = "This sentence, like the next one, belongs to the story. It has commas, a
         (f"<div class='cookie-notice'>{LONG}</div><article>a<!-- b --> c</article><aside>{LONG}</aside>", "a c"),
         ("<article><p title='a > b'>x</p><p>cut off <i", "x cut off"),
         ("</div></p><nav>menu", ""),
+        (
+            f"<article><header><h1>Title</h1></header><div class=story><p>{LONG}</p><div>Buy now</div><p>{LONG}</p><ul><li>one</ul></div>"
+            "<div class='responses'><h2>Two replies</h2><p>Nice!</p><p>So true.</p></div></article>",
+            f"Title {LONG} {LONG} one",
+        ),
+        (f"<article><div><h3>More</h3><p>Read this.</p></div><div><h3>News</h3><p>And this.</p></div></article><div><h1>Title</h1><p>{LONG}</p></div>", f"Title {LONG}"),
     ],
 )
 def test_pages(page, text):
