@@ -8,6 +8,9 @@ fused into one value.  Paths above a threshold mark the sections that hold the
 content.  Paragraphs, lists and headings directly in these are taken whatever
 their length, but a section inside another needs a path of its own above the
 threshold.  Headings above a section of content are taken too.
+
+Class names, ids and roles can mark an element as surroundings, unless the
+ratios show that the page's main text is in it.
 """
 
 from __future__ import annotations
@@ -43,7 +46,11 @@ AROUND_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+# Words beside them in a name, as in "no-sidebar", tell how an element is laid out, not what it is.
+LAYOUT_WORDS = frozenset("no has with without open closed".split())
 ARTICLE = frozenset("article main".split())
+# Elements that names do not mark as surroundings.
+NEVER_NAMED = ARTICLE | {"html", "body"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of the section around them; all others are sections.
 FLOW = HEADINGS | frozenset(
@@ -71,22 +78,24 @@ class Element(NamedTuple):
     path: int  # the same for all elements with the same tags and classes from the root
     section: int  # the innermost section it is in, or itself
     article: int  # the outermost article or main element it is in, or itself
-    around: bool  # whether it is part of what surrounds an article
+    around: bool  # whether its tag, or one it is in, stands for what surrounds an article
+    named: bool  # whether its own class, id or role does
 
 
 def _element(tag: str, attributes: str, number: int, parent: int, above: Element, paths: dict[tuple[int, str, str], int]) -> Element:
     marked = _MARKED.findall(attributes) if "=" in attributes else []
-    words = {w for _, *found in marked for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
+    names = [set(re.split(r"[^a-z0-9]+", name)) for _, *found in marked for name in "".join(found).lower().split()]
     classes = " ".join("".join(found) for name, *found in marked if name.lower() == "class")
-    around = above.around or tag in AROUND or bool(words & AROUND_WORDS) or bool(_HIDDEN_ATTRIBUTE.search(attributes)) or (tag == "header" and not above.article)
-    article = above.article or (number if tag in ARTICLE or "main" in words and tag != "body" else 0)
+    around = above.around or tag in AROUND or bool(_HIDDEN_ATTRIBUTE.search(attributes)) or (tag == "header" and not above.article)
+    article = above.article or (number if tag in ARTICLE or any("main" in words for words in names) and tag not in NEVER_NAMED else 0)
+    named = tag not in NEVER_NAMED and any(words & AROUND_WORDS and not words & LAYOUT_WORDS for words in names)
     path = paths.setdefault((above.path, tag, classes), len(paths) + 1)
-    return Element(tag, parent, path, above.section if tag in FLOW else number, article, around)
+    return Element(tag, parent, path, above.section if tag in FLOW else number, article, around, named)
 
 
 def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The page's elements, and its blocks of text in order: element number and text with single spaces."""
-    elements, paths = [Element("", 0, 0, 0, 0, False)], {}
+    elements, paths = [Element("", 0, 0, 0, 0, False, False)], {}
     blocks, open_elements, text, at = [], [0], [], 0
 
     def end_block() -> None:
@@ -153,10 +162,36 @@ def _content_paths(elements: list[Element], blocks: list[tuple[int, str]]) -> se
     return {path for path, value in fused.items() if value >= level}
 
 
+def _without_named(elements: list[Element], blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """Leave out blocks in elements named as surroundings, unless these hold the main text.
+
+    An element holds it with most of the page's sentences in content paths, if
+    the page's title is in it too, or if no other such sentence and no article
+    is outside of it.
+    """
+    if not any(element.named for element in elements):
+        return blocks
+    content = _content_paths(elements, blocks)
+    # Per element: characters of sentences in content paths, titles, and blocks in articles.
+    held = [[0, 0, 0] for _ in elements]
+    for e, text in blocks:
+        held[e][0] += len(text) if elements[e].path in content and _PUNCTUATION.search(text) else 0
+        held[e][1] += elements[e].tag == "h1"
+        held[e][2] += elements[e].article > 0
+    for e in range(len(elements) - 1, 0, -1):
+        above = held[elements[e].parent]
+        above[:] = [a + b for a, b in zip(above, held[e])]
+    out = [False]
+    for element, (chars, titles, in_articles) in zip(elements[1:], held[1:]):
+        main = 2 * chars > held[0][0] and (titles > 0 or (chars == held[0][0] and in_articles == held[0][2]))
+        out.append(out[element.parent] or (element.named and not main))
+    return [(e, text) for e, text in blocks if not out[e]]
+
+
 def main_text(page: str) -> str:
     """The article's text: its blocks in page order, joined by one space."""
     elements, blocks = text_blocks(page)
-    blocks = [(e, text) for e, text in blocks if not elements[e].around]
+    blocks = _without_named(elements, [(e, text) for e, text in blocks if not elements[e].around])
     content = _content_paths(elements, blocks)
     sections = {elements[e].section for e, _ in blocks if elements[e].path in content}
     taken, leading = [], set()  # leading: elements with content further down the page

@@ -30,6 +30,11 @@ LONG = "This sentence, like the next one, belongs to the story. It has commas, a
             f"Title {LONG} {LONG} one",
         ),
         (f"<article><div><h3>More</h3><p>Read this.</p></div><div><h3>News</h3><p>And this.</p></div></article><div><h1>Title</h1><p>{LONG}</p></div>", f"Title {LONG}"),
+        (f"<body class='has-sidebar'><div class='content no-sidebar'><p>{LONG}</p></div><div class=sidebar>{LONG}</div></body>", LONG),
+        (f"<article class='post comments-open'><p>{LONG}</p></article><article class='related'><p>Next.</p></article>", LONG),
+        (f"<div class='social story'><h1>Title</h1><p>{LONG}</p><div class=share>Share</div></div><p>Short note.</p>", f"Title {LONG}"),
+        (f"<div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
+        ("<div class=menu>Home</div>", ""),
     ],
 )
 def test_pages(page, text):
