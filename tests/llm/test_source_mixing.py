@@ -51,6 +51,18 @@ def test_sources_meet_their_targets(documents):
     assert sorted(mix_sources(docs.repartition(7)).collect()) == sorted(result)
 
 
+def test_very_long_documents_leave_sources_on_target(documents):
+    rnd = random.Random(5)
+    rows = [(i, "w " * int(rnd.lognormvariate(3, 1) + 1), "en", f"s{i % 12:02}") for i in range(12_000)]
+    rows += [(20_000 + i, "w " * 30_000, "en", f"s{i:02}") for i in range(12)]
+    source = {r[0]: r[3] for r in rows}
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(documents(rows)).collect():
+        taken[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+    assert {s: taken[s] for s in target} == pytest.approx(target, abs=3)
+
+
 def test_empty_table_and_table_without_words(documents):
     assert mix_sources(documents([(1, "a")]).where("false")).collect() == []
     assert [r.taken for r in mix_sources(documents([(1, None), (2, "")])).collect()] == [0, 0]
