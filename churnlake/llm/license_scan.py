@@ -1,11 +1,12 @@
 """Licence phrases in texts, found by diagonal voting.
 
-Every pair of neighbouring words is hashed and joined to the places it has in
-the templates.  A text that quotes a template at word ``d`` matches template
-place ``p`` at word ``d + p``, so its matches share the diagonal ``d``.  A
-diagonal holding every place is an exact quotation.  Neighbouring diagonals are
-merged, so a few added or missing words do not hide one, and the merged span
-counts when enough places of the template are in it.
+Every pair of words that are neighbours, or have one word between them, is
+hashed and joined to the places it has in the templates.  A text that quotes a
+template at word ``d`` matches template place ``p`` at word ``d + p``, so its
+matches share the diagonal ``d``.  A diagonal holding every word is an exact
+quotation.  Neighbouring diagonals are merged, so a few added, changed or
+missing words do not hide one, and the merged span counts when it has enough
+words of the template and all that tell its licence from others.
 """
 
 from __future__ import annotations
@@ -18,19 +19,28 @@ from churnlake.llm.common import read_table
 # Phrases reported exactly, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Longer statements, found also with small changes, with their labels.
+# Longer statements, found also with small changes, with their labels.  Words in capitals must be there.
 STATEMENTS = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "released under the mit license": "mit",
-    "subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
+    "licensed under the APACHE license version 2 0": "apache-2.0",
+    "licensed under the APACHE license 2 0": "apache-2.0",
+    "licensed under CC BY NC 4 0": "cc-by-nc-4.0",
+    "licensed under a creative commons ATTRIBUTION NONCOMMERCIAL 4 0 international license": "cc-by-nc-4.0",
+    "licensed under the gnu GENERAL PUBLIC license version 3": "gpl-3.0",
+    "under the terms of the gnu GENERAL PUBLIC license version 3": "gpl-3.0",
+    "gnu GENERAL PUBLIC license as published by the free software foundation either version 3": "gpl-3.0",
+    "released under the MIT license": "mit",
+    "licensed under the MIT license": "mit",
+    "distributed under the terms of the MIT license": "mit",
+    "subject to the terms of the MOZILLA public license v 2 0": "mpl-2.0",
+    "licensed under the MOZILLA public license version 2 0": "mpl-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "licensed under the BSD license": "bsd",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "released into the public domain": "public-domain",
+    "released into the PUBLIC DOMAIN": "public-domain",
+    "dedicated to the PUBLIC DOMAIN": "public-domain",
 }
 
-# Share of a statement's places that a span needs, and words by which its parts may be shifted.
+# Share of a statement's words that a span needs, and words by which its parts may be shifted.
 LEAST_SHARE = 0.8
 SHIFT = 2
 
@@ -44,13 +54,19 @@ def _words(text: Column) -> Column:
 
 
 def _template_places(spark: SparkSession) -> DataFrame:
-    """One row per pair of neighbouring template words: the pair, its place, its template's label and length."""
+    """One row per pair of template words: the pair, its words' places as bits, the first place, and its template.
+
+    ``needed`` has the places of words in capitals and of version numbers as bits.
+    """
     rows = []
     for exact, texts in ((True, PHRASES), (False, STATEMENTS)):
         for text, label in texts.items():
             words = text.split()
-            rows += [(label, text, exact, len(words) - 1, place, *pair) for place, pair in enumerate(zip(words, words[1:]))]
-    places = spark.createDataFrame(rows, "label string, template string, exact boolean, pairs int, place int, t0 string, t1 string")
+            needed = sum(1 << place for place, word in enumerate(words) if word.isupper() or word.isdigit() and word != "0")
+            for gap in (1,) if exact else (1, 2):
+                pairs = enumerate(zip(words, words[gap:]))
+                rows += [(label, text, exact, len(words), needed, place, 1 << place | 1 << place + gap, a.lower(), b.lower()) for place, (a, b) in pairs]
+    places = spark.createDataFrame(rows, "label string, template string, exact boolean, length int, needed long, place int, bits long, t0 string, t1 string")
     return places.withColumn("key", F.xxhash64("t0", "t1"))
 
 
@@ -65,21 +81,23 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     no rows.  Ids must be distinct.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("id"), _words(F.col(text_column)).alias("words"))
-    following = F.slice("words", F.lit(2), F.size("words"))
-    pairs = docs.select("id", F.posexplode(F.arrays_zip(F.col("words").alias("w0"), following.alias("w1"))).alias("at", "pair"))
-    pairs = pairs.select("id", "at", "pair.w0", "pair.w1").withColumn("key", F.xxhash64("w0", "w1"))
-    hits = pairs.join(F.broadcast(_template_places(docs.sparkSession)), "key").where("w0 = t0 and w1 = t1")
+    first_words = {word.lower() for text in (*PHRASES, *STATEMENTS) for word in text.split()[:-1]}
+    later = [F.slice("words", F.lit(k), F.size("words")).alias(f"w{k - 1}") for k in (2, 3)]
+    runs = docs.select("id", F.posexplode(F.arrays_zip(F.col("words").alias("w0"), *later)).alias("at", "run")).where(F.col("run.w0").isin(first_words))
+    second = F.posexplode(F.array("run.w1", "run.w2")).alias("between", "w1")
+    pairs = runs.select("id", "at", F.col("run.w0").alias("w0"), second).withColumn("key", F.xxhash64("w0", "w1"))
+    hits = pairs.join(F.broadcast(_template_places(docs.sparkSession)), "key").where("w0 = t0 and w1 = t1 and (between = 0 or not exact)")
 
     # Places are kept as bits, so a place that several diagonals hold counts once.
-    diagonals = hits.groupBy("id", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("places")
-    )
+    template = ["id", "template", "label", "exact", "length", "needed"]
+    diagonals = hits.groupBy(*template, (F.col("at") - F.col("place")).alias("start")).agg(F.bit_or("bits").alias("places"))
     along = Window.partitionBy("id", "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(along) > SHIFT, F.lit(True)) | F.col("exact")
     spans = diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
-    spans = spans.groupBy("id", "template", "label", "exact", "pairs", "span").agg(F.min("start").alias("start"), (F.bit_count(F.bit_or("places")) / F.col("pairs")).alias("share"))
+    spans = spans.groupBy(*template, "span").agg(F.min("start").alias("start"), F.bit_or("places").alias("places"))
+    spans = spans.withColumn("share", F.bit_count("places") / F.col("length"))
     base = F.col("exact") & (F.col("share") == 1)
-    found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE))
+    found = base | (~F.col("exact") & (F.col("share") >= LEAST_SHARE) & (F.col("places").bitwiseAND(F.col("needed")) == F.col("needed")))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     results = spans.groupBy("id").agg(
         F.count(F.when(base, 1)).alias("n_base"),

@@ -49,5 +49,24 @@ def test_phrases_match_python(documents):
     assert result[11].labels == "mit" and result[12].labels == ""
 
 
+def test_statements_with_other_wordings(documents):
+    wanted = {
+        "Licensed under the MIT License": "mit",
+        "It is released under the well-known MIT License.": "mit",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed by the Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Licensed under the Mozilla Public License, version 2.0": "mpl-2.0",
+        "Released under the new license": "",
+        "Released in the public domain": "public-domain",
+        "Licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "Licensed under the GNU General Public License, version 2": "gpl",
+        "Licensed under CC-BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under the BSD License": "bsd",
+    }
+    result = scan_licenses(documents(enumerate(wanted))).orderBy("doc_id").collect()
+    assert dict(zip(wanted, (r.labels for r in result))) == wanted
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([(1, "a")]).where("false")).collect() == []
