@@ -45,9 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids and their number."""
+    """Every document's token ids, their number, and the digest of the text that they decode to."""
     definition = bpe.load_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
-    return bpe.encode_texts(docs, definition).select(F.col("id").alias("doc_id"), "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    tokens = bpe.decode_tokens(bpe.encode_texts(docs, definition), definition)
+    return tokens.select(F.col("id").alias("doc_id"), "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
