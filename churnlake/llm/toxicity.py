@@ -1,9 +1,9 @@
 """Toxicity by a weighted finite-state pattern grammar.
 
 Words belong to classes: insult, threat, target, negation, reported speech.
-One small transducer per pattern reads a clause, and their composition decides
-what an insult or threat counts as: said plainly, aimed at somebody, negated,
-or quoted from others.  Clauses are scored as a whole; a word alone decides
+One automaton, written by hand for all patterns, reads a clause and decides what
+an insult or threat counts as: said plainly, aimed at somebody, negated, or
+quoted from others.  Clauses are scored as a whole; a word alone decides
 nothing.  The insults and the weight of every reading are learned from labels.
 """
 
@@ -67,7 +67,7 @@ class Grammar:
         return total
 
     def _clause(self, words: list[str]) -> np.ndarray:
-        """Run the composed transducers: the state is (words a negation still reaches, reported, aimed)."""
+        """Run the automaton: the state is (words a negation still reaches, reported, aimed)."""
         found = np.zeros(len(READINGS))
         reach, reported, aimed, threats = 0, False, False, 0
         for word in words:
