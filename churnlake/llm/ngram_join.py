@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.common import keep_ids, read_table, stored, text_slices
-from churnlake.llm.shingles import mix, shingle_sets
+from churnlake.llm.shingles import shingle_sets
+from churnlake.llm.words import mix
 
 PERCENT = 80
 # Signature bits per shingle, from LEAST_BITS up to MOST_BITS in powers of two, so that sets of a size band compare well.

@@ -12,73 +12,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WORDS = 5
-
-_rng = np.random.default_rng(20240101)
-_BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
-_STEP = np.uint64(0xD6E8FEB86659FD93)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
-
-
-def _power(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64, kept for the next call."""
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 21), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+from churnlake.llm.words import byte_set, rolled, text_bytes, word_bounds, word_hashes
 
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 bits, one to one."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word of the concatenated texts, and each text's first word (with the total at the end)."""
-    space = _SPACE[data]
-    before = np.empty(len(data), bool)
-    before[:1] = True
-    before[1:] = space[:-1]
-    inner = edges[(edges > 0) & (edges < len(data))]
-    before[inner] = True
-    starts = np.flatnonzero(~space & before)
-    after = np.empty(len(data), bool)
-    after[-1:] = True
-    after[:-1] = space[1:]
-    after[inner - 1] = True
-    ends = np.flatnonzero(~space & after) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts]
-    return mix(hashes), np.searchsorted(starts, edges)
+WORDS = 5
+_SPACE = byte_set((9, 13), (32, 32))
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes (uint64) of each text, in order; null counts as no text."""
-    texts = texts.fill_null("")
-    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = texts.buffers()[2]
-    data = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]] if data else np.zeros(0, np.uint8)
-    words, first = _word_hashes(data, edges - edges[0])
-    rolled = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
-    for k in range(WORDS):
-        rolled = rolled * _STEP + words[k : k + len(rolled)]
-    rolled = mix(rolled)
+    data, edges = text_bytes(texts)
+    starts, ends, first = word_bounds(data, edges, _SPACE)
+    words = word_hashes(data, starts, ends)
+    shingles = rolled(words, WORDS)
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= WORDS:
-            yield np.unique(rolled[a : b - WORDS + 1])
+            yield np.unique(shingles[a : b - WORDS + 1])
         elif b > a:
-            whole = np.full(1, b - a, np.uint64)
-            for w in words[a:b]:
-                whole = whole * _STEP + w
-            yield mix(whole)
+            yield rolled(np.append(words[a:b], np.uint64(b - a)), b - a + 1)
         else:
             yield np.zeros(0, np.uint64)
