@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.config import FEATURE_COLUMNS
-from churnlake.operators import attributions, backtest, labels
+from churnlake.operators import attributions, backtest, calibration, labels
 from churnlake.operators.installs import user_installs
 from churnlake.plans.common import valid
 from churnlake.plans.events import CLEAN_EVENTS_SQL, days_ctes
@@ -240,3 +240,10 @@ def top_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_abs_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributions.mean_abs_attribution(tables.churn_scores(spark, tables_dir))
+
+
+def recalibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the newest run's probabilities by the churn observed for all earlier scores."""
+    fit = calibration.fit_isotonic(_backtest(spark, tables_dir))
+    newest = backtest.latest_predictions(tables.churn_scores(spark, tables_dir))
+    return calibration.calibrate(newest, fit).select("run_tag", "user_id", "churn_probability", "calibrated_probability")

@@ -19,7 +19,7 @@ def _date(value: DateLike) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def write_event_lake(events: DataFrame, root: str, max_records_per_file: int = 5_000_000) -> None:
+def write_event_lake(events: DataFrame, root: str, max_records_per_file: int = 5_000_000, **options: str) -> None:
     """Write events as ``<root>/d=YYYY-MM-DD/*.parquet``.
 
     No shuffle: each task sorts its own rows by ``d`` and writes one file per
@@ -29,7 +29,7 @@ def write_event_lake(events: DataFrame, root: str, max_records_per_file: int = 5
     (
         events.sortWithinPartitions("d")
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records_per_file)
+        .options(maxRecordsPerFile=max_records_per_file, **options)
         .partitionBy("d")
         .parquet(root)
     )

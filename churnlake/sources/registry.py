@@ -24,10 +24,10 @@ CSV_OPTIONS = {
 }
 
 
-def write_registry_snapshot(registry: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+def write_registry_snapshot(registry: DataFrame, root: str, run_id: str | None = None, **options: str) -> DataFrame:
     """Write the registry as a new CSV snapshot under ``root`` and return it read back."""
     ordered = registry.select("user_id", "estimated_install_time")
-    return write_snapshot(ordered, root, run_id, fmt="csv", **CSV_OPTIONS)
+    return write_snapshot(ordered, root, run_id, fmt="csv", **CSV_OPTIONS, **options)
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
