@@ -13,7 +13,8 @@ a group:
    most entries with: first the node with the fewest shingles of its own, then
    others.  These links join large groups of near copies at linear cost.
 4. What is left are nodes that share an entry but not yet a group.  They meet in
-   tiles of an entry and two neighbouring size bands, and each pair is compared.
+   tiles of an entry and two neighbouring size bands, unless the entry comes too
+   late in one of them to begin a large enough overlap.
 
 A comparison first bounds the overlap from above by the bit counts of two
 signatures, then intersects the sorted sets exactly.
@@ -40,12 +41,11 @@ BITS_PER_SHINGLE = 3
 LEAST_BITS, MOST_BITS = 1 << 10, 1 << 17
 # Times every node is compared with a hub before the rest is compared pair by pair.
 HUB_TURNS = 2
-# Shingles counted together before those seen in at least COMMON_COUNT documents are reported.
-COUNT_BLOCK = 4_000_000
+# Counters of a task for how many documents have a shingle, and the count from which it is reported as common.
+COUNTERS = 1 << 23
 COMMON_COUNT = 4
-# Shingles that may be put last in the order.  Any order gives the same links; this one bounds its memory.
+# Counters whose shingles may be put last in the order.  Any order gives the same links; this one bounds its memory.
 COMMON_KEPT = 1_000_000
-COMMON_SLOTS = 1 << 23
 
 # Words of the shorter signature that tiles compare; the longer one folds into it.
 COARSE_WORDS = 8
@@ -55,42 +55,35 @@ ROUNDS_PER_PLAN = 5
 _NODE_TYPE = "id long, n long, node long, entries array<long>, bits binary, coarse array<long>"
 
 
-def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles found in several documents of a block of rows, with that count."""
-    held: list[np.ndarray] = []
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    """The counter of each shingle; a few different ones share a counter."""
+    return shingles & np.uint64(COUNTERS - 1)
 
-    def counted() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= COMMON_COUNT
-        return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])
 
-    size = 0
+def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counters that several documents of a task raise, with their values."""
+    docs = np.zeros(COUNTERS, np.int32)
     for batch in batches:
         for part in text_slices(batch):
             for s in shingle_sets(part.column("text")):
-                held.append(s)
-                size += len(s)
-            if size >= COUNT_BLOCK:
-                yield counted()
-                held, size = [], 0
-    if held:
-        yield counted()
+                docs[_counter(s)] += 1
+    often = np.flatnonzero(docs >= COMMON_COUNT)
+    yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(docs[often], pa.int64())], ["counter", "docs"])
 
 
-def _common_slots(docs: DataFrame) -> np.ndarray:
-    """A fixed-size table marking (a hash of) each shingle that many documents repeat."""
+def _common_counters(docs: DataFrame) -> np.ndarray:
+    """A fixed-size table marking the counters of shingles that many documents repeat."""
     found = (
         docs.select("text")
-        .mapInArrow(_count_common, "shingle long, docs long")
-        .groupBy("shingle")
+        .mapInArrow(_count_common, "counter long, docs long")
+        .groupBy("counter")
         .agg(F.sum("docs").alias("docs"))
-        .orderBy(F.desc("docs"), "shingle")
+        .orderBy(F.desc("docs"), "counter")
         .limit(COMMON_KEPT)
     )
-    slots = np.zeros(COMMON_SLOTS, bool)
-    shingles = found.select("shingle").toArrow().column(0).to_numpy().view(np.uint64)
-    slots[shingles & np.uint64(COMMON_SLOTS - 1)] = True
-    return np.packbits(slots)
+    marked = np.zeros(COUNTERS, bool)
+    marked[found.select("counter").toArrow().column(0).to_numpy()] = True
+    return np.packbits(marked)
 
 
 def _signature(s: np.ndarray) -> np.ndarray:
@@ -120,7 +113,7 @@ def _describe(packed):
                     prefix = s[:0]
                     if n and node not in seen:
                         seen.add(node)
-                        late = common[s & np.uint64(COMMON_SLOTS - 1)]
+                        late = common[_counter(s)]
                         prefix = np.concatenate([s[~late], s[late]])[: n - math.ceil(n * PERCENT / 100) + 1]
                     sizes.append(n)
                     nodes.append(node)
@@ -247,10 +240,13 @@ def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     others = placed.join(largest, "entry").where("root <> largest")
     near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
     about = nodes.select("node", "n", "coarse")
-    tiles = others.join(about, "node").select("entry", near.alias("band"), *[F.col(c).alias(f"p_{c}") for c in ("node", "root", "n", "coarse")])
+    tiles = others.join(about, "node").select("entry", near.alias("band"), *[F.col(c).alias(f"p_{c}") for c in ("node", "root", "position", "n", "coarse")])
     lacks = lambda p, q: sum((F.bit_count(F.col(p)[i].bitwiseAND(F.bitwise_not(F.col(q)[i]))) for i in range(COARSE_WORDS)), F.lit(0))
     most = F.least(F.col("n") - lacks("coarse", "p_coarse"), F.col("p_n") - lacks("p_coarse", "coarse"))
     may_link = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("p_n"))
+    # What two sets share starts at their first common entry, so no more than what follows it can be in both.
+    follows = F.least(F.col("n") - F.col("position"), F.col("p_n") - F.col("p_position"))
+    may_link &= (100 + PERCENT) * follows >= PERCENT * (F.col("n") + F.col("p_n"))
     met = tiles.join(placed.join(about, "node"), ["entry", "band"]).where((F.col("root") != F.col("p_root")) & may_link)
     return met.select(F.least("p_node", "node").alias("a"), F.greatest("p_node", "node").alias("b")).distinct()
 
@@ -272,12 +268,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     integers.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    packed = docs.sparkSession.sparkContext.broadcast(_common_slots(docs))
+    packed = docs.sparkSession.sparkContext.broadcast(_common_counters(docs))
     info = stored(docs.mapInArrow(_describe(packed), _NODE_TYPE), "near-duplicates")
 
-    filed = info.where("n > 0").select("node", F.explode("entries").alias("entry"))
-    shared = filed.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("entry")
-    members = stored(keep_ids(filed, stored(shared, "near-duplicates"), "entry").distinct(), "near-duplicates")
+    filed = info.where("n > 0").select("node", "n", F.posexplode("entries").alias("position", "entry"))
+    # The smaller of two sets that link has their first common shingle even earlier.
+    early = (100 + PERCENT) * (F.col("n") - F.col("position")) >= 2 * PERCENT * F.col("n")
+    shared = filed.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max(early).alias("early")).where("early and low < high").select("entry")
+    members = stored(keep_ids(filed.drop("n"), stored(shared, "near-duplicates"), "entry").distinct(), "near-duplicates")
 
     first = info.where("n > 0").groupBy("node").agg(F.min("id").alias("id"))
     entries = members.groupBy("node").agg(F.count(F.lit(1)).alias("entries"))
