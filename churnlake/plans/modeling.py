@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,13 +111,13 @@ def run_stages(spark: SparkSession, layout: Layout, run_tag: str, as_of: dt.date
 # ---------------------------------------------------------------------------
 
 
-def split_and_scale(features: DataFrame, p: TrainingParams = TRAINING):
+def split_and_scale(features: DataFrame, p: TrainingParams = TRAINING, encoder: PipelineModel | None = None):
     """Stratified split, scaler fitted on the train split, and model inputs for each split."""
     split = split_rows(features, test=p.test_share, validation=p.validation_share, seed=p.seed).cache()
     stats = scaling.fit_scaler(split.where(F.col("split") == "train"), FEATURE_COLUMNS)
     params = scaling.scaler_params(stats)
     data = boosting.model_input(
-        split.withColumn("label", F.col("churn").cast("double")), params, ["user_id", "label", "split"]
+        split.withColumn("label", F.col("churn").cast("double")), params, ["user_id", "label", "split"], encoder
     ).cache()
     return split, stats, params, data
 
@@ -141,14 +142,16 @@ def evaluate(scored: DataFrame, threshold: float = THRESHOLDS.evaluate) -> dict[
     }
 
 
-def train_model(spark: SparkSession, features: DataFrame, layout: Layout, p: TrainingParams = TRAINING, run_id: str | None = None) -> DataFrame:
+def train_model(spark: SparkSession, features: DataFrame, layout: Layout, p: TrainingParams = TRAINING, run_id: str | None = None, encoder: PipelineModel | None = None) -> DataFrame:
     """Split, scale, fit with early stopping, evaluate on the test split, and store the bundle.
 
+    With an ``encoder``, the features' segment indicators are inputs too and the encoder is stored beside the model.
+
     Writes the bundle (model, scaler with ordered feature names, importances,
     validation curve, evaluation JSON) and appends the run to the runs table.
     Returns the run's metrics row.
     """
-    split, stats, params, data = split_and_scale(features, p)
+    split, stats, params, data = split_and_scale(features, p, encoder)
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     fitted = boosting.fit_with_early_stopping(
         data.where(F.col("split") == "train"), data.where(F.col("split") == "validation"), p
@@ -169,7 +172,7 @@ def train_model(spark: SparkSession, features: DataFrame, layout: Layout, p: Tra
         }
     }
     boosting.save_bundle(
-        spark, layout.models, fitted, stats, rid, names=[n for n, _, _ in params], extra={"curve": curve}, evaluation=evaluation
+        spark, layout.models, fitted, stats, rid, names=boosting.input_names(params, encoder), extra={"curve": curve}, evaluation=evaluation, encoder=encoder
     )
     row = [
         (
@@ -220,15 +223,6 @@ def training_pipeline(
     )
 
 
-def ensure_model(spark: SparkSession, tables_dir: str, layout: Layout) -> boosting.Bundle:
-    """The newest bundle of the deployment, training one first when the deployment has none."""
-    if not complete_runs(spark, layout.models):
-        training_pipeline(
-            spark, tables.app_events(spark, tables_dir), tables.install_registry(spark, tables_dir), layout, AS_OF
-        )
-    return boosting.load_bundle(spark, layout.models)
-
-
 # ---------------------------------------------------------------------------
 # Scoring and explaining
 # ---------------------------------------------------------------------------
@@ -236,7 +230,7 @@ def ensure_model(spark: SparkSession, tables_dir: str, layout: Layout) -> boosti
 
 def score(features: DataFrame, bundle: boosting.Bundle, threshold: float = THRESHOLDS.score) -> DataFrame:
     """``(user_id, churn_probability, churn_label)`` with the bundle's scaler and trees."""
-    inputs = boosting.model_input(features, bundle.scaler, ["user_id"])
+    inputs = boosting.model_input(features, bundle.scaler, ["user_id"], bundle.encoder)
     scored = boosting.probability(bundle.model.transform(inputs))
     return scored.select(
         "user_id",
@@ -251,7 +245,7 @@ def explain(spark: SparkSession, features: DataFrame, bundle: boosting.Bundle, k
     One pass: the model scores each row and the same scaled vector feeds the
     attribution step in the same task, so nothing is joined or shuffled.
     """
-    inputs = boosting.model_input(features, bundle.scaler, ["user_id"])
+    inputs = boosting.model_input(features, bundle.scaler, ["user_id"], bundle.encoder)
     scored = boosting.probability(bundle.model.transform(inputs)).select(
         "user_id", "churn_probability", vector_to_array("features").alias("scaled")
     )
@@ -359,7 +353,8 @@ def resume_scoring(
 # ---------------------------------------------------------------------------
 
 
-def _training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled feature table of the 2024-07-31 training cohort."""
     extract = registry_jobs.training_extract(
         tables.app_events(spark, tables_dir), tables.install_registry(spark, tables_dir), AS_OF
     )
@@ -367,16 +362,16 @@ def _training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = _training_features(spark, tables_dir)
+    feats = cohort_features(spark, tables_dir)
     return split_rows(feats, test=0.2, validation=0.1, seed=42).select("user_id", "churn", "split")
 
 
 def fit_feature_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scaling.fit_scaler(_training_features(spark, tables_dir), FEATURE_COLUMNS)
+    return scaling.fit_scaler(cohort_features(spark, tables_dir), FEATURE_COLUMNS)
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = _training_features(spark, tables_dir)
+    feats = cohort_features(spark, tables_dir)
     params = scaling.scaler_params(scaling.fit_scaler(feats, FEATURE_COLUMNS))
     return scaling.standardize(feats, params, ["user_id", "churn"], out="features")
 
@@ -384,7 +379,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the labelled feature table and store a new bundle in the deployment."""
     layout = deployment_layout(spark, tables_dir)
-    feats = write_snapshot(_training_features(spark, tables_dir), layout.train_features)
+    feats = write_snapshot(cohort_features(spark, tables_dir), layout.train_features)
     return train_model(spark, feats, layout)
 
 
@@ -399,15 +394,14 @@ def training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout = deployment_layout(spark, tables_dir)
-    bundle = ensure_model(spark, tables_dir, layout)
+    """The inputs of the deployment's newest model by their importance."""
+    bundle = boosting.load_bundle(spark, deployment_layout(spark, tables_dir).models)
     return spark.read.parquet(f"{bundle.path}/importances")
 
 
 def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation log-loss after each round of the newest training run, with the round that was kept."""
-    layout = deployment_layout(spark, tables_dir)
-    bundle = ensure_model(spark, tables_dir, layout)
+    bundle = boosting.load_bundle(spark, deployment_layout(spark, tables_dir).models)
     curve = spark.read.parquet(f"{bundle.path}/curve")
     kept = bundle.model.getNumTrees
     return (
@@ -429,32 +423,22 @@ def _scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the 2024-07-31 feature table with the deployment's newest bundle; write predictions."""
-    layout = deployment_layout(spark, tables_dir)
-    bundle = ensure_model(spark, tables_dir, layout)
+    """Score the 2024-07-31 feature table with the deployment's newest bundle; write predictions.  An error without a bundle."""
+    bundle = boosting.load_bundle(spark, deployment_layout(spark, tables_dir).models)
     out = fresh_layout(spark, "score_users")
     return write_snapshot(score(_scoring_features(spark, tables_dir), bundle), out.predictions)
 
 
-def write_explanations(explained: DataFrame, path: str) -> DataFrame:
-    """Write explanations to ``path`` (which must not exist yet) and return them read back."""
-    explained.write.mode("errorifexists").parquet(path)
-    return explained.sparkSession.read.schema(explained.schema).parquet(path)
-
-
 def explain_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Explain the 2024-07-31 scores by their three strongest attributions, written to this run's folder."""
+    """Explain the 2024-07-31 scores by their three strongest attributions, written as a new snapshot.  An error without a bundle."""
     layout = deployment_layout(spark, tables_dir)
-    bundle = ensure_model(spark, tables_dir, layout)
-    explained = explain(spark, _scoring_features(spark, tables_dir), bundle)
-    out = fresh_layout(spark, "explain_users")
-    return write_explanations(explained, out.explanations)
+    bundle = boosting.load_bundle(spark, layout.models)
+    return write_snapshot(explain(spark, _scoring_features(spark, tables_dir), bundle), layout.explanations)
 
 
 def daily_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily scoring entry point for 2024-07-31 in the deployment of ``tables_dir``."""
     layout = deployment_layout(spark, tables_dir)
-    ensure_model(spark, tables_dir, layout)
     return (
         scoring_pipeline(
             spark, tables.app_events(spark, tables_dir), tables.install_registry(spark, tables_dir), layout, AS_OF

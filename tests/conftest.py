@@ -9,6 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from churnlake.plans import modeling
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 TABLE_NAMES = ("app_events", "install_registry", "churn_scores", "job_runs", "storage_listing")
@@ -49,6 +51,13 @@ def odd() -> str:
     return os.path.join(DATA_ROOT, "odd")
 
 
+@pytest.fixture(scope="session")
+def deployment(spark, sf001):
+    """The layout of a deployment with a trained model."""
+    modeling.training_run(spark, sf001)
+    return modeling.deployment_layout(spark, sf001)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLE_NAMES:

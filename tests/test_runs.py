@@ -11,9 +11,7 @@ from churnlake.sources.registry import read_latest_registry
 from churnlake.sources.storage import complete_runs, job_folder
 
 
-def test_daily_scoring_run_twice_adds_no_registry_row(spark, sf001):
-    deployment = modeling.deployment_layout(spark, sf001)
-    modeling.ensure_model(spark, sf001, deployment)
+def test_daily_scoring_run_twice_adds_no_registry_row(spark, sf001, deployment):
     run_layout = Layout(job_folder(spark, "daily-run-test"), models_root=deployment.models)
     events, registry = tables.app_events(spark, sf001), tables.install_registry(spark, sf001)
     a = modeling.scoring_pipeline(spark, events, registry, run_layout, "2024-07-31").collect()
@@ -41,9 +39,7 @@ def test_failing_stage_stops_the_run(spark, sf001):
     assert not complete_runs(spark, run_layout.features) and not complete_runs(spark, run_layout.predictions)
 
 
-def test_resume_scoring_runs_only_pending_days(spark, sf001):
-    deployment = modeling.deployment_layout(spark, sf001)
-    modeling.ensure_model(spark, sf001, deployment)
+def test_resume_scoring_runs_only_pending_days(spark, sf001, deployment):
     layout = Layout(job_folder(spark, "resume-test"), models_root=deployment.models)
     events, registry = tables.app_events(spark, sf001), tables.install_registry(spark, sf001)
     first = modeling.resume_scoring(spark, events, registry, layout, "2024-07-29", "2024-07-30")
