@@ -9,9 +9,9 @@ a group:
    global order.  Two sets that link share at least one of them, and those
    shared by one node only are dropped.  Shingles that many documents repeat
    come last in the order, so common lines and passages attract few entries.
-3. In a few turns, every node is compared with one hub of a size band it shares
-   most entries with: first the node with the fewest shingles of its own, then
-   others.  These links join large groups of near copies at linear cost.
+3. In a few turns, every node is compared with some hubs of a size band, those
+   it shares most entries with: first nodes with few shingles of their own,
+   then others.  These links join large groups of near copies at linear cost.
 4. What is left are nodes that share an entry but not yet a group.  They meet in
    tiles of an entry and two neighbouring size bands, unless the entry comes too
    late in one of them to begin a large enough overlap.
@@ -28,7 +28,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.llm.common import keep_ids, read_table, stored, text_slices
@@ -40,7 +40,9 @@ PERCENT = 80
 BITS_PER_SHINGLE = 3
 LEAST_BITS, MOST_BITS = 1 << 10, 1 << 17
 # Times every node is compared with a hub before the rest is compared pair by pair.
-HUB_TURNS = 2
+HUB_TURNS = 3
+# Hubs that a node is compared with in one turn.
+HUBS = 24
 # Counters of a task for how many documents have a shingle, and the count from which it is reported as common.
 COUNTERS = 1 << 23
 COMMON_COUNT = 4
@@ -48,7 +50,7 @@ COMMON_COUNT = 4
 COMMON_KEPT = 1_000_000
 
 # Words of the shorter signature that tiles compare; the longer one folds into it.
-COARSE_WORDS = 8
+COARSE_WORDS = 16
 # Rounds of contracting links whose moves are followed in one plan before their outcome is stored.
 ROUNDS_PER_PLAN = 5
 
@@ -218,13 +220,27 @@ def _placed(members: DataFrame, roots: DataFrame, nodes: DataFrame, shift: float
     return members.join(about, "node")
 
 
-def _to_hubs(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each node with the hub, not yet in its group, that it shares most entries with."""
+def _room(p: str, q: str) -> Column:
+    """Whether the sizes and coarse signatures of two sets, in columns of these prefixes, leave room for a link."""
+    n = {x: F.col(f"{x}n") for x in (p, q)}
+    lacks = lambda x, y: sum((F.bit_count(F.get(f"{x}coarse", i).bitwiseAND(F.bitwise_not(F.get(f"{y}coarse", i)))) for i in range(COARSE_WORDS)), F.lit(0))
+    most = F.least(n[p] - lacks(p, q), n[q] - lacks(q, p))
+    return (100 + PERCENT) * most >= PERCENT * (n[p] + n[q])
+
+
+def _to_hubs(placed: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each node with the hubs, not yet in its group, that it shares most entries with.
+
+    In the first turn all entries of a group tend to have one hub; later each has its own.
+    """
     order = F.col("shared") if turn == 0 else F.xxhash64("entry", "node", F.lit(turn))
     hubs = placed.groupBy("entry", "band").agg(F.max(F.struct(order.alias("order"), "node", "root")).alias("hub"))
     met = placed.join(hubs, ["entry", "band"]).where("root <> hub.root")
     counted = met.groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).count()
-    return counted.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
+    about = lambda end: nodes.select(F.col("node").alias(end), F.col("n").alias(f"{end}_n"), F.col("coarse").alias(f"{end}_coarse"))
+    near = counted.join(about("a"), "a").join(about("b"), "b").where(_room("a_", "b_"))
+    best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    return near.withColumn("best", best).where(F.col("best") <= HUBS).select("a", "b")
 
 
 def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -241,12 +257,9 @@ def _across(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
     about = nodes.select("node", "n", "coarse")
     tiles = others.join(about, "node").select("entry", near.alias("band"), *[F.col(c).alias(f"p_{c}") for c in ("node", "root", "position", "n", "coarse")])
-    lacks = lambda p, q: sum((F.bit_count(F.col(p)[i].bitwiseAND(F.bitwise_not(F.col(q)[i]))) for i in range(COARSE_WORDS)), F.lit(0))
-    most = F.least(F.col("n") - lacks("coarse", "p_coarse"), F.col("p_n") - lacks("p_coarse", "coarse"))
-    may_link = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("p_n"))
     # What two sets share starts at their first common entry, so no more than what follows it can be in both.
     follows = F.least(F.col("n") - F.col("position"), F.col("p_n") - F.col("p_position"))
-    may_link &= (100 + PERCENT) * follows >= PERCENT * (F.col("n") + F.col("p_n"))
+    may_link = ((100 + PERCENT) * follows >= PERCENT * (F.col("n") + F.col("p_n"))) & _room("", "p_")
     met = tiles.join(placed.join(about, "node"), ["entry", "band"]).where((F.col("root") != F.col("p_root")) & may_link)
     return met.select(F.least("p_node", "node").alias("a"), F.greatest("p_node", "node").alias("b")).distinct()
 
@@ -285,7 +298,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     roots = nodes.select("node", F.col("node").alias("root")).limit(0)
     for turn in range(HUB_TURNS):
-        pairs = _to_hubs(_placed(members, roots, nodes, turn / 2), turn)
+        pairs = _to_hubs(_placed(members, roots, nodes, turn / 2), nodes, turn)
         roots = _merged(roots, _linked(pairs, nodes, docs))
     roots = _merged(roots, _linked(_across(_placed(members, roots, nodes), nodes), nodes, docs))
 
