@@ -40,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target shares of words."""
     copies = source_mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    taken = join_ids(docs, stored(copies, "corpus-pipeline"), "doc_id", "inner")
-    return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    taken = join_ids(rows, stored(copies, "corpus-pipeline"), "doc_id", "inner")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
