@@ -6,8 +6,8 @@ with punctuation; menus, teasers and short comments hold little.  Text length
 and punctuation are summed per path, smoothed over neighbouring blocks and
 fused into one value.  Paths above a threshold mark the sections that hold the
 content.  Paragraphs, lists and headings directly in these are taken whatever
-their length, but a section inside another needs a path of its own above the
-threshold.  Headings above a section of content are taken too.
+their length, and so are sections inside them that hold a sentence or
+preformatted text.  Headings above a section of content are taken too.
 
 Class names, ids and roles can mark an element as surroundings, unless the
 ratios show that the page's main text is in it.
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -43,7 +43,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 AROUND = frozenset("nav footer aside form button dialog menu".split())
 AROUND_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies share sharing sidebar "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies responses share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
 # Words beside them in a name, as in "no-sidebar", tell how an element is laid out, not what it is.
@@ -60,14 +60,16 @@ FLOW = HEADINGS | frozenset(
 CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 BLOCKS_CLOSE_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-_ATTRIBUTES = r"""(?:[^"'>]++|"[^"]*+"|'[^']*+')*+"""
+# A "<" outside of quotes begins the next tag, so an unfinished one ends there.
+_ATTRIBUTES = r"""(?:[^"'<>]++|"[^"]*+"|'[^']*+')*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[/!?][^>]*(?:>|\Z)|<[a-z][^<]*\Z",
     re.IGNORECASE | re.DOTALL,
 )
-_MARKED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
+_SENTENCE = re.compile(r"[.;:?…](?:\s|\Z)|[。；：？]")
 
 
 class Element(NamedTuple):
@@ -83,10 +85,11 @@ class Element(NamedTuple):
 
 
 def _element(tag: str, attributes: str, number: int, parent: int, above: Element, paths: dict[tuple[int, str, str], int]) -> Element:
-    marked = _MARKED.findall(attributes) if "=" in attributes else []
-    names = [set(re.split(r"[^a-z0-9]+", name)) for _, *found in marked for name in "".join(found).lower().split()]
-    classes = " ".join("".join(found) for name, *found in marked if name.lower() == "class")
-    around = above.around or tag in AROUND or bool(_HIDDEN_ATTRIBUTE.search(attributes)) or (tag == "header" and not above.article)
+    values = {name.lower(): "".join(found) for name, *found in reversed(_ATTRIBUTE.findall(attributes))}
+    names = [set(re.split(r"[^a-z0-9]+", name)) for key in ("class", "id", "role") for name in values.get(key, "").lower().split()]
+    classes = values.get("class", "")
+    hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or bool(_NOT_SHOWN.search(values.get("style", "")))
+    around = above.around or tag in AROUND or hidden or (tag == "header" and not above.article)
     article = above.article or (number if tag in ARTICLE or any("main" in words for words in names) and tag not in NEVER_NAMED else 0)
     named = tag not in NEVER_NAMED and any(words & AROUND_WORDS and not words & LAYOUT_WORDS for words in names)
     path = paths.setdefault((above.path, tag, classes), len(paths) + 1)
@@ -97,6 +100,7 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The page's elements, and its blocks of text in order: element number and text with single spaces."""
     elements, paths = [Element("", 0, 0, 0, 0, False, False)], {}
     blocks, open_elements, text, at = [], [0], [], 0
+    still_open: Counter[str] = Counter()
 
     def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -106,9 +110,11 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 
     def close(names: str) -> None:
         """Close the innermost open element of one of these names, and all within it."""
-        for k in range(len(open_elements) - 1, 0, -1):
-            if elements[open_elements[k]].tag in names.split():
-                del open_elements[k:]
+        wanted = names.split()
+        while any(still_open[name] for name in wanted):
+            tag = elements[open_elements.pop()].tag
+            still_open[tag] -= 1
+            if tag in wanted:
                 return
 
     for m in _MARKUP.finditer(page):
@@ -131,6 +137,7 @@ def text_blocks(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag not in VOID:
             parent = open_elements[-1]
             open_elements.append(len(elements))
+            still_open[tag] += 1
             elements.append(_element(tag, m[4], len(elements), parent, elements[parent], paths))
     text.append(page[at:])
     end_block()
@@ -194,10 +201,16 @@ def main_text(page: str) -> str:
     blocks = _without_named(elements, [(e, text) for e, text in blocks if not elements[e].around])
     content = _content_paths(elements, blocks)
     sections = {elements[e].section for e, _ in blocks if elements[e].path in content}
+    spoken = {elements[e].section for e, text in blocks if elements[e].tag == "pre" or _SENTENCE.search(text)}
+    # Elements inside a section of content; a parent comes before its children.
+    inside = [False]
+    for element in elements[1:]:
+        above = elements[element.parent]
+        inside.append(inside[element.parent] or (above.section in sections and elements[above.section].tag not in ("", "html", "body")))
     taken, leading = [], set()  # leading: elements with content further down the page
     for e, text in reversed(blocks):
         element = elements[e]
-        if element.section in sections:
+        if element.section in sections or (inside[element.section] and element.section in spoken):
             taken.append(text)
             while e and e not in leading:
                 leading.add(e)

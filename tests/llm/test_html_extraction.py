@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,12 +36,23 @@ LONG = "This sentence, like the next one, belongs to the story. It has commas, a
         (f"<div class='social story'><h1>Title</h1><p>{LONG}</p><div class=share>Share</div></div><p>Short note.</p>", f"Title {LONG}"),
         (f"<div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
         ("<div class=menu>Home</div>", ""),
+        (f"<article data-title='my hidden life'><p title='a hidden gem'>{LONG}</p><p hidden>no</p><p aria-hidden=true>no</p><p style='display: none'>no</p></article>", LONG),
+        (f"<article><p>{LONG}</p><section><h2>Two</h2><p>Short end.</p></section><p>{LONG}</p></article>", f"{LONG} Two Short end. {LONG}"),
+        (f"<article><div>A short lead.</div><p>{LONG}</p><div><pre>x = 1</pre></div></article>", f"A short lead. {LONG} x = 1"),
     ],
 )
 def test_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", ["<div>" * 80_000 + "</p></b></section>" * 80_000, "<a " * 300_000, "<a '" * 300_001, "<p x=\"" * 200_001, "<!-- " * 200_000, "<b><i " * 200_000])
+def test_damaged_pages_take_seconds(page):
+    """Invented pages of about 1 MB with unfinished or stray tags."""
+    begun = time.monotonic()
+    main_text(page)
+    assert time.monotonic() - begun < 20
+
+
 def test_pages_table(spark, sf001):
     pages = {r.page_id: r.html or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     result = page_texts(spark, sf001).collect()
