@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 from churnlake.llm.common import read_table, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
-# Distinct white-space separated strings whose encoding a worker remembers at once.
-REMEMBERED = 500_000
+# Distinct white-space separated strings whose encoding a worker remembers at once, and their characters.
+# Spark keeps idle workers, so what they remember stays in memory beside later stages.
+REMEMBERED = 150_000
+REMEMBERED_CHARACTERS = 10_000_000
 # Pairs of tokens in a worker's pair-compatibility table before it starts anew.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 # Last characters of a word are moved to this private plane, where "last" is part of the symbol.
 _LAST = 0xF0000
 # Rank of a merge that no rule makes.
@@ -223,12 +225,14 @@ class _Memory:
         self.places: dict[str, int] = {}
         self.edges = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.characters = 0
 
     def encode(self, texts: list[list[str]]) -> pa.ListArray:
         """Token ids of each text, given as its white-space separated strings."""
-        if len(self.places) > REMEMBERED:
+        if len(self.places) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self._clear()
         new = list(set().union(*texts).difference(self.places))
+        self.characters += sum(map(len, new))
         found = self.encoder.encode_chunks(new)
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
