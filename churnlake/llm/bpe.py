@@ -13,6 +13,7 @@ Words seen for the first time go through these steps many at once, as arrays.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -31,8 +32,7 @@ from pyspark.sql import functions as F
 from churnlake.llm.common import read_table, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
-# Distinct white-space separated strings whose encoding a worker remembers at once, and their characters.
-# Spark keeps idle workers, so what they remember stays in memory beside later stages.
+# Distinct white-space separated strings whose encoding a task remembers at once, and their characters.
 REMEMBERED = 150_000
 REMEMBERED_CHARACTERS = 10_000_000
 # Pairs of tokens in a worker's pair-compatibility table before it starts anew.
@@ -219,9 +219,9 @@ class _Memory:
 
     def __init__(self, encoder: Encoder):
         self.encoder = encoder
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.edges = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
@@ -230,7 +230,7 @@ class _Memory:
     def encode(self, texts: list[list[str]]) -> pa.ListArray:
         """Token ids of each text, given as its white-space separated strings."""
         if len(self.places) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
-            self._clear()
+            self.clear()
         new = list(set().union(*texts).difference(self.places))
         self.characters += sum(map(len, new))
         found = self.encoder.encode_chunks(new)
@@ -265,6 +265,12 @@ def _chunks(text: str | None) -> list[str]:
     return [c for c in _SPACES.split(text) if c] if _KEPT_CONTROLS.search(text) else text.split()
 
 
+def _release_unused() -> None:
+    """Give free memory back at the end of a task: Spark keeps the idle worker beside later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def _encode_texts(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _worker_memory(definition.value)
@@ -272,6 +278,9 @@ def _encode_texts(definition):
             for part in text_slices(batch):
                 ids = memory.encode([_chunks(t) for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "token_ids"])
+        memory.clear()
+        memory.encoder.compatible.clear()
+        _release_unused()
 
     return run
 
@@ -284,6 +293,7 @@ def _decode_ids(definition):
                 part = batch.slice(start, 500)
                 texts = [decoder.decode(ids.values.to_numpy()) for ids in part.column("token_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+        _release_unused()
 
     return run
 
