@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, their number, and the digest of the text that they decode to."""
     definition = bpe.load_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
-    tokens = bpe.decode_tokens(bpe.encode_texts(docs, definition), definition)
+    # Stored in between, so that encoding and decoding share a core's one Python worker instead of holding two.
+    tokens = bpe.decode_tokens(stored(bpe.encode_texts(docs, definition), "corpus-pipeline"), definition)
     return tokens.select(F.col("id").alias("doc_id"), "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
