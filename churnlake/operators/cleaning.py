@@ -101,6 +101,18 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def events_with_arrival(raw: DataFrame) -> DataFrame:
+    """``clean_events`` with ``arrived``, the earliest lake partition that holds the event.
+
+    Cleaning only the partitions before a day gives the events with ``arrived`` before it,
+    so one pass tells what was known on any day.
+    """
+    typed = raw.select(*EVENT_COLUMNS, "d", event_time_value(raw).alias("_ts"))
+    passing = typed.where(rejection_reason(typed, F.col("_ts")).isNull()).select(*normalized_columns(), "_ts", "d")
+    events = passing.groupBy(*EVENT_COLUMNS, "_ts").agg(F.min("d").alias("arrived"))
+    return events.withColumn("event_time", F.col("_ts")).drop("_ts")
+
+
 def quarantine_events(raw: DataFrame) -> DataFrame:
     """Every raw row that a per-row rule rejects, unchanged, with the first failing rule."""
     typed = raw.withColumn("_ts", event_time_value(raw))
