@@ -142,6 +142,16 @@ def evaluate(scored: DataFrame, threshold: float = THRESHOLDS.evaluate) -> dict[
     }
 
 
+def curve_table(spark: SparkSession, fitted: boosting.FittedModel) -> DataFrame:
+    """``(round, validation_log_loss)`` of a fit; empty without validation rows."""
+    return spark.createDataFrame(boosting.validation_curve(fitted), "round int, validation_log_loss double")
+
+
+def evaluation_document(metrics: dict[str, float]) -> dict:
+    """The test metrics in the form that is stored beside a model."""
+    return {"binary_classification_metrics": {name: {"value": metrics[name]} for name in ("accuracy", "precision", "auc")}}
+
+
 def train_model(spark: SparkSession, features: DataFrame, layout: Layout, p: TrainingParams = TRAINING, run_id: str | None = None, encoder: PipelineModel | None = None) -> DataFrame:
     """Split, scale, fit with early stopping, evaluate on the test split, and store the bundle.
 
@@ -160,19 +170,9 @@ def train_model(spark: SparkSession, features: DataFrame, layout: Layout, p: Tra
     scored = boosting.probability(fitted.model.transform(test)).withColumn("churn", F.col("label").cast("int"))
     metrics = evaluate(scored)
     rid = run_id or utc_run_id()
-    curve = spark.createDataFrame(
-        [(r, v) for r, v in boosting.validation_curve(fitted)] or [(0, None)],
-        "round int, validation_log_loss double",
-    ).where(F.col("round") > 0)
-    evaluation = {
-        "binary_classification_metrics": {
-            "accuracy": {"value": metrics["accuracy"]},
-            "precision": {"value": metrics["precision"]},
-            "auc": {"value": metrics["auc"]},
-        }
-    }
     boosting.save_bundle(
-        spark, layout.models, fitted, stats, rid, names=boosting.input_names(params, encoder), extra={"curve": curve}, evaluation=evaluation, encoder=encoder
+        spark, layout.models, fitted, stats, rid, names=boosting.input_names(params, encoder),
+        extra={"curve": curve_table(spark, fitted)}, evaluation=evaluation_document(metrics), encoder=encoder,
     )
     row = [
         (
