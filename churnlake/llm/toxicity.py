@@ -1,10 +1,12 @@
 """Toxicity by a weighted finite-state pattern grammar.
 
-Words belong to classes: insult, threat, target, negation, reported speech.
-One automaton, written by hand for all patterns, reads a clause and decides what
-an insult or threat counts as: said plainly, aimed at somebody, negated, or
-quoted from others.  Clauses are scored as a whole; a word alone decides
-nothing.  The insults and the weight of every reading are learned from labels.
+A dictionary turns the words of a clause into symbols: insult, threat, target,
+negation, report or other.  One small transducer for each pattern rewrites them:
+an insult near a negation becomes a negated one, beside a report a reported one,
+beside a target an aimed one, and a threat needs a target.  They are composed
+into one that reads the clause forwards and one that reads the result backwards,
+as a report or target may also follow ("You ...!", he said).  The insults, and
+the weight of every reading, are learned from labels.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from churnlake.llm.common import read_table, stored, text_slices
 from churnlake.llm.labelled import labelled_sample, remainder
+from churnlake.llm.transducers import Transducer, compose
 
 # Labelled documents that the grammar is learned from.
 SAMPLE = 10_000
@@ -38,16 +41,47 @@ NEGATIONS = frozenset("not no never without neither nicht kein keine nie ne pas
 REPORTS = frozenset("said says wrote called claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
 # Words after a negation that it still reaches.
 NEGATION_REACH = 3
+# The share of its weight that a negated or reported insult keeps.  Labelled texts hold too few of them to learn it.
+INDIRECT = 0.5
 
+# What an insult or an aimed threat can count as.
 READINGS = ("plain", "aimed", "negated", "reported", "threat")
+# The symbols of a clause.  An insult is plain, and violence no threat, until a transducer says otherwise.
+SYMBOLS = ("other", "target", "negation", "report", "violence", *READINGS)
 
 _WORD = re.compile(r"[^\W\d_]+")
-_CLAUSE = re.compile(r"[.!?;:\n]+")
+# A clause goes on after a quotation's last mark if a small letter follows, and from a colon into a quotation.
+_CLAUSE = re.compile(r"""(?:[.!?;\n]|:(?!\s*["“„«‘']))++(?!["”“»’']\s*[^\W\d_A-ZÄÖÜÉÀ])""")
+
+
+def _negating() -> Transducer:
+    """State n: a negation still reaches n words."""
+    arcs = {(n, s): (n - 1, {"plain": "negated", "violence": "other"}.get(s, s)) for n in range(1, NEGATION_REACH + 1) for s in SYMBOLS}
+    return Transducer(arcs | {(n, "negation"): (NEGATION_REACH, "negation") for n in range(NEGATION_REACH + 1)})
+
+
+REPORTING = Transducer({(0, "report"): (1, "report"), (1, "plain"): (1, "reported"), (1, "aimed"): (1, "reported"), (1, "violence"): (1, "other"), (1, "threat"): (1, "other")})
+AIMING = Transducer({(0, "target"): (1, "target"), (1, "plain"): (1, "aimed"), (1, "violence"): (1, "threat")})
+BACKWARDS = compose(REPORTING, AIMING, SYMBOLS)
+FORWARDS = compose(_negating(), BACKWARDS, SYMBOLS)
+
+
+def _evidence(readings: np.ndarray) -> np.ndarray:
+    """What the learned weights apply to: all insults, those aimed at somebody, and threats.
+
+    With weights of at least 0, a negated or reported insult counts less than a
+    plain one, and that no more than an aimed one.
+    """
+    plain, aimed, negated, reported, threat = np.moveaxis(readings, -1, 0)
+    return np.log1p(np.stack([plain + aimed + INDIRECT * (negated + reported), aimed, threat], axis=-1))
+
+
+EVIDENCE = 3
 
 
 @dataclass
 class Grammar:
-    """Insult weights by word and by stem, and the weight of each reading with an intercept at the end."""
+    """Insult weights by word and by stem, and the weight of each kind of evidence with an intercept at the end."""
 
     insults: dict[str, float]
     weights: np.ndarray
@@ -57,38 +91,28 @@ class Grammar:
 
     def readings(self, text: str) -> np.ndarray:
         """How strongly the clauses of a whole text match each of ``READINGS``."""
-        total = np.zeros(len(READINGS))
-        text = text.lower()
-        words = set(_WORD.findall(text))
-        if not (self.insults.keys() & (words | {w[:STEM] + "*" for w in words}) or THREATS & words):
-            return total
-        for clause in _CLAUSE.split(text):
-            total += self._clause(_WORD.findall(clause))
-        return total
-
-    def _clause(self, words: list[str]) -> np.ndarray:
-        """Run the automaton: the state is (words a negation still reaches, reported, aimed)."""
-        found = np.zeros(len(READINGS))
-        reach, reported, aimed, threats = 0, False, False, 0
-        for word in words:
-            weight = self.insult(word)
-            if weight:
-                reading = 3 if reported else 2 if reach else 0
-                found[reading] += weight
-            elif word in THREATS:
-                threats += not (reach or reported)
-            elif word in TARGETS:
-                aimed = True
-            elif word in REPORTS:
-                reported = True
-            reach = NEGATION_REACH if word in NEGATIONS else max(0, reach - 1)
-        if aimed:
-            found[1] = found[0]
-            found[4] = threats
-        return found
+        total = dict.fromkeys(READINGS, 0.0)
+        words = set(_WORD.findall(text.lower()))
+        if self.insults.keys() & (words | {w[:STEM] + "*" for w in words}) or THREATS & words:
+            for clause in _CLAUSE.split(text):
+                self._read(_WORD.findall(clause.lower()), total)
+        return np.array(list(total.values()))
+
+    def _symbol(self, word: str) -> str:
+        kinds = {"plain": self.insult(word), "violence": word in THREATS, "target": word in TARGETS, "negation": word in NEGATIONS, "report": word in REPORTS}
+        return next((kind for kind, fits in kinds.items() if fits), "other")
+
+    def _read(self, words: list[str], total: dict[str, float]) -> None:
+        """Add what the clause's words count as; an insult counts by its weight, a threat as 1."""
+        symbols = [self._symbol(w) for w in words]
+        if "plain" in symbols or "violence" in symbols:
+            read = BACKWARDS.rewrite(reversed(FORWARDS.rewrite(symbols)))
+            for word, reading in zip(reversed(words), read):
+                if reading in total:
+                    total[reading] += self.insult(word) or 1.0
 
     def probability(self, readings: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(np.log1p(readings) @ self.weights[:-1] + self.weights[-1])))
+        return 1 / (1 + np.exp(-(_evidence(readings) @ self.weights[:-1] + self.weights[-1])))
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +159,8 @@ def _learn_insults(sample: DataFrame, kind: str) -> dict[str, float]:
 
 
 def _fit_weights(readings: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps with a small ridge; readings cannot speak against toxicity."""
-    x = np.column_stack([np.log1p(readings), np.ones(len(labels))])
+    """Logistic regression by Newton steps with a small ridge; no evidence can speak against toxicity."""
+    x = np.column_stack([_evidence(readings), np.ones(len(labels))])
     active = np.ones(x.shape[1], bool)
     while True:
         weights = np.zeros(x.shape[1])
@@ -177,7 +201,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     """
     sample = stored(labelled_sample(docs, labels, SAMPLE).select("id", F.col("label").cast("int").alias("label"), "text"), "toxicity")
     insults = _learn_insults(sample, sample.schema["id"].dataType.simpleString())
-    grammar = Grammar(insults, np.zeros(len(READINGS) + 1))
+    grammar = Grammar(insults, np.zeros(EVIDENCE + 1))
     rows = _measured(sample, grammar).join(sample.select("id", "label"), "id").toPandas().sort_values("id")
     grammar.weights = _fit_weights(rows[list(READINGS)].to_numpy(), rows["label"].to_numpy(float))
     return grammar
