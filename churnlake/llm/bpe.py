@@ -13,7 +13,6 @@ Words seen for the first time go through these steps many at once, as arrays.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import re
@@ -29,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.common import read_table, text_slices
+from churnlake.llm.common import read_table, release_unused, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct white-space separated strings whose encoding a task remembers at once, and their characters.
@@ -265,12 +264,6 @@ def _chunks(text: str | None) -> list[str]:
     return [c for c in _SPACES.split(text) if c] if _KEPT_CONTROLS.search(text) else text.split()
 
 
-def _release_unused() -> None:
-    """Give free memory back at the end of a task: Spark keeps the idle worker beside later stages."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-
-
 def _encode_texts(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _worker_memory(definition.value)
@@ -280,7 +273,7 @@ def _encode_texts(definition):
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "token_ids"])
         memory.clear()
         memory.encoder.compatible.clear()
-        _release_unused()
+        release_unused()
 
     return run
 
@@ -293,7 +286,7 @@ def _decode_ids(definition):
                 part = batch.slice(start, 500)
                 texts = [decoder.decode(ids.values.to_numpy()) for ids in part.column("token_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
-        _release_unused()
+        release_unused()
 
     return run
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,3 +67,9 @@ def text_slices(batch: pa.RecordBatch, limit: int = 2_000_000) -> Iterator[pa.Re
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def release_unused() -> None:
+    """Give free memory back at the end of a task: Spark keeps the idle worker beside later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.llm.common import keep_ids, read_table, stored, text_slices
+from churnlake.llm.common import keep_ids, read_table, release_unused, stored, text_slices
 from churnlake.llm.shingles import shingle_sets
 from churnlake.llm.words import mix
 
@@ -49,6 +49,8 @@ COMMON_COUNT = 4
 # Counters whose shingles may be put last in the order.  Any order gives the same links; this one bounds its memory.
 COMMON_KEPT = 1_000_000
 
+# Bytes of text that a task turns into shingles at once, unless one text is longer.
+SLICE = 500_000
 # Words of the shorter signature that tiles compare; the longer one folds into it.
 COARSE_WORDS = 16
 # Rounds of contracting links whose moves are followed in one plan before their outcome is stored.
@@ -66,11 +68,12 @@ def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Counters that several documents of a task raise, with their values."""
     docs = np.zeros(COUNTERS, np.int32)
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, SLICE):
             for s in shingle_sets(part.column("text")):
                 docs[_counter(s)] += 1
     often = np.flatnonzero(docs >= COMMON_COUNT)
     yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(docs[often], pa.int64())], ["counter", "docs"])
+    release_unused()
 
 
 def _common_counters(docs: DataFrame) -> np.ndarray:
@@ -107,7 +110,7 @@ def _describe(packed):
         common = np.unpackbits(packed.value).view(bool)
         for batch in batches:
             seen: set[int] = set()
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE):
                 sizes, nodes, entries, signatures = [], [], [], []
                 for s in shingle_sets(part.column("text")):
                     n = len(s)
@@ -128,16 +131,18 @@ def _describe(packed):
                 bits = pa.array([x.tobytes() for x in signatures], pa.binary())
                 columns = [part.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), filed, bits, coarse]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "node", "entries", "bits", "coarse"])
+        release_unused()
 
     return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, SLICE):
             sets = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
             edges = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(edges, np.concatenate(sets))], ["node", "shingles"])
+    release_unused()
 
 
 def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

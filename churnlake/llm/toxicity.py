@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.common import read_table, stored, text_slices
+from churnlake.llm.common import read_table, release_unused, stored, text_slices
 from churnlake.llm.labelled import labelled_sample, remainder
 from churnlake.llm.transducers import Transducer, compose
 
@@ -184,6 +184,7 @@ def _measure(grammar):
                 score = grammar.value.probability(readings)
                 columns = [part.column("id"), pa.array(score), *map(pa.array, np.ascontiguousarray(readings.T))]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "score", *READINGS])
+        release_unused()
 
     return run
 

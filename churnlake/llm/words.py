@@ -23,7 +23,7 @@ LONG_WORD = 64
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept for the next call."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 21), base, np.uint64)
+        steps = np.full(max(n, 1 << 20), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:n]
