@@ -5,11 +5,13 @@ up to nine calendar dates).  The plan:
 
 1. join events to install times and keep the early window;
 2. aggregate to sessions: start, end, counts, and small sets (event types,
-   dates, notification dates) so distinct counts need no second pass;
-3. one window over each user's sessions for the previous start and the position;
-4. aggregate sessions to users.
+   dates, notification dates), and store these, as the next steps read them
+   more than once;
+3. find each session's previous start, one day of a user at a time;
+4. aggregate sessions to users, and count each user's distinct types and dates
+   in an aggregation of their own.
 
-Steps 2 to 4 key on ``user_id`` first, so they reuse the join's partitioning.
+No task collects or orders all sessions of one user.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from churnlake.config import CORE_EVENTS, FEATURE_COLUMNS, NOTIFY_EVENTS, PERMIS
 from churnlake.functions import calendar_date, elapsed_micros
 from churnlake.functions.timeparse import MINUTE_MICROS
 from churnlake.operators.installs import with_day_offset
-from churnlake.operators.sessions import session_gap_micros
+from churnlake.operators.sessions import previous_session_start
+from churnlake.sources.storage import ensure_checkpoint_dir
 
 ACTIVITY_FEATURES = (
     "total_events_7d",
@@ -60,10 +63,6 @@ def early_events(clean: DataFrame, installs: DataFrame | None = None, early_days
     return with_day_offset(clean, installs).where(F.col("day") <= early_days)
 
 
-def _distinct_size(c: str) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.collect_list(c))))
-
-
 def _minutes(us: Column) -> Column:
     return us.cast("double") / F.lit(float(MINUTE_MICROS))
 
@@ -90,31 +89,40 @@ def early_session_rollup(
     )
 
 
+def distinct_counts(sessions: DataFrame, **sets: str) -> DataFrame:
+    """Per user and given name, the number of distinct non-null values in that array column of all sessions."""
+    def marks(name: str) -> Column:
+        return F.transform(sets[name], lambda value: F.struct(F.lit(name).alias("name"), value.cast("string").alias("value")))
+
+    distinct = sessions.select("user_id", F.explode(F.concat(*map(marks, sets))).alias("mark")).select("user_id", "mark.*").distinct()
+    return distinct.groupBy("user_id").agg(*[F.count_if(F.col("name") == name).alias(name) for name in sets])
+
+
 def user_features(sessions: DataFrame) -> DataFrame:
-    """All 21 features per user from the session rollup."""
-    s = session_gap_micros(sessions).withColumn(
-        "duration_us", elapsed_micros("session_start", "session_end")
-    ).withColumn(
-        "gap_days", F.datediff(calendar_date("session_start"), calendar_date("prev_session_start"))
-    )
+    """All 21 features per user from the session rollup, which is read several times and should be stored."""
+    s = previous_session_start(sessions)
+    duration = elapsed_micros("session_start", "session_end")
+    gap = elapsed_micros("prev_session_start", "session_start")
     u = s.groupBy("user_id").agg(
         F.sum("events").alias("total_events_7d"),
-        _distinct_size("types").alias("distinct_event_types_7d"),
         F.count(F.lit(1)).alias("total_sessions_7d"),
-        _distinct_size("dates").alias("active_days_7d"),
         F.sum("paying_events").alias("paying_events"),
         F.sum("core_events").alias("core_event_interaction_count_7d"),
         F.max("permission").alias("permission"),
-        _distinct_size("notify_dates").alias("days_with_notifications"),
         F.min("install_time").alias("install_time"),
-        F.max(F.when(F.col("position") == 2, F.col("session_start"))).alias("second_start"),
-        F.sum("gap_us").alias("gap_us_sum"),
-        F.count("gap_us").alias("gap_count"),
-        F.sum("duration_us").alias("duration_us_sum"),
-        F.max("duration_us").alias("duration_us_max"),
+        # Every session but the first has a previous one.
+        F.min(F.when(F.col("prev_session_start").isNotNull(), F.col("session_start"))).alias("second_start"),
+        F.sum(gap).alias("gap_us_sum"),
+        F.count(gap).alias("gap_count"),
+        F.sum(duration).alias("duration_us_sum"),
+        F.max(duration).alias("duration_us_max"),
         F.avg(F.size("types")).alias("distinct_events_per_session"),
-        F.max("gap_days").alias("max_gap_days"),
+        F.max(F.datediff(calendar_date("session_start"), calendar_date("prev_session_start"))).alias("max_gap_days"),
+    )
+    distinct = distinct_counts(
+        sessions, distinct_event_types_7d="types", active_days_7d="dates", days_with_notifications="notify_dates"
     )
+    u = u.join(distinct, "user_id")
     events = F.col("total_events_7d")
     per_day = events.cast("double") / F.greatest(F.col("active_days_7d"), F.lit(1))
     monetized = (F.col("paying_events") > 0).cast("long")
@@ -164,7 +172,9 @@ def featurize(
     ``installs`` defaults to each user's earliest cleaned event.  With
     ``labels``, users without a label are dropped.
     """
-    feats = user_features(early_session_rollup(early_events(clean, installs, early_days)))
+    ensure_checkpoint_dir(clean.sparkSession)
+    sessions = early_session_rollup(early_events(clean, installs, early_days)).checkpoint(eager=True)
+    feats = user_features(sessions)
     cols = ["user_id", *FEATURE_COLUMNS] + (["install_time"] if keep_install_time else [])
     feats = feats.select(*cols)
     if labels is not None:

@@ -251,3 +251,20 @@ def test_feature_column_selection(spark, sf001):
     assert cols.numeric == list(FEATURE_COLUMNS) and cols.label == "churn" and cols.categorical == []
     labelled = threshold_label(spark.createDataFrame([(0.7,), (0.69,)], "churn_probability double"), 0.7)
     assert [r["churn_label"] for r in labelled.collect()] == [1, 0]
+
+
+def test_distinct_counts_over_sessions(spark):
+    rows = [("u", ["a", "b"], [1]), ("u", ["b"], [1, 2]), ("v", ["a"], [])]
+    counts = features.distinct_counts(spark.createDataFrame(rows, "user_id string, types array<string>, days array<int>"), kinds="types", active="days")
+    assert sorted(map(tuple, counts.collect())) == [("u", 2, 2), ("v", 1, 0)]
+
+
+def test_second_session_with_equal_starts(spark):
+    """Sessions that start together are ordered by their ids, so the second one starts with the first."""
+    start = dt.datetime(2025, 7, 1, 10)
+    rows = [("u", s, start + dt.timedelta(minutes=m)) for s, m in (("s1", 0), ("s2", 0), ("s3", 30), ("s4", 60 * 24))]
+    clean = spark.createDataFrame(rows, "user_id string, session_id string, event_time timestamp")
+    clean = clean.select("*", F.lit("open").alias("event_type"), F.lit(False).alias("paying"))
+    row = features.featurize(clean).first()
+    assert (row.time_to_first_session_min, row.time_between_sessions_avg_min, row.max_gap_days) == (0.0, 480.0, 1)
+    assert (row.total_sessions_7d, row.active_days_7d, row.distinct_event_types_7d, row.days_with_notifications) == (4, 2, 1, 0)
