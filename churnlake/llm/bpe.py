@@ -34,6 +34,8 @@ VOCABULARY = "word_bpe_49k.json"
 # Distinct white-space separated strings whose encoding a task remembers at once, and their characters.
 REMEMBERED = 150_000
 REMEMBERED_CHARACTERS = 10_000_000
+# Bytes of text encoded at once, unless one text is longer.
+SLICE = 500_000
 # Pairs of tokens in a worker's pair-compatibility table before it starts anew.
 REMEMBERED_PAIRS = 300_000
 # Last characters of a word are moved to this private plane, where "last" is part of the symbol.
@@ -268,7 +270,7 @@ def _encode_texts(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _worker_memory(definition.value)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE):
                 ids = memory.encode([_chunks(t) for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "token_ids"])
         memory.clear()
