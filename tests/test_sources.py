@@ -111,3 +111,14 @@ def test_segment_indicators_keep_values_that_differ_in_case(spark):
     result = apply_segment_encoder(rows, fit_segment_encoder(rows))
     assert result.columns[3:] == ["country_DE", "device_type_iOS", "device_type_ios_2"]
     assert sorted(tuple(r)[3:] for r in result.collect()) == [(1, 0, 1), (1, 1, 0)]
+
+
+def test_segment_indicators_of_empty_text_and_unseen_values(spark):
+    """An empty country is a category of its own; an unseen value sets no indicator."""
+    rows = spark.createDataFrame([("", "iOS"), ("DE", "Android")], "country string, device_type string")
+    encoder = fit_segment_encoder(rows)
+    asked = spark.createDataFrame([("", "Android"), ("FR", "iOS"), (None, None)], rows.schema)
+    expected = [[1, 0, 1, 0], [0, 0, 0, 1], [0, 0, 0, 0]]
+    result = apply_segment_encoder(asked, encoder)
+    assert result.columns[2:] == ["country_", "country_DE", "device_type_Android", "device_type_iOS"]
+    assert [list(r)[2:] for r in result.collect()] == expected
