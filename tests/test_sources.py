@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlake import schemas
 from churnlake.config import EVENT_COLUMNS
-from churnlake.models.encoding import apply_segment_encoder, fit_segment_encoder
+from churnlake.models.encoding import apply_segment_encoder, fit_segment_encoder, flat_indicator_names, with_indicator_array
 from churnlake.sources import lake, registry, storage, tables
 from churnlake.sources.storage import job_folder
 
@@ -122,3 +122,12 @@ def test_segment_indicators_of_empty_text_and_unseen_values(spark):
     result = apply_segment_encoder(asked, encoder)
     assert result.columns[2:] == ["country_", "country_DE", "device_type_Android", "device_type_iOS"]
     assert [list(r)[2:] for r in result.collect()] == expected
+
+
+def test_indicator_array_has_exactly_the_named_indicators(spark):
+    """A model's input names line up with its inputs, also when empty text is a category."""
+    rows = spark.createDataFrame([("", "iOS"), ("DE", "Android")], "country string, device_type string")
+    encoder = fit_segment_encoder(rows)
+    assert flat_indicator_names(encoder) == ["country_", "country_DE", "device_type_Android", "device_type_iOS"]
+    asked = spark.createDataFrame([("", "Android"), ("FR", "iOS"), (None, None)], rows.schema)
+    assert [r["x"] for r in with_indicator_array(asked, encoder, "x").collect()] == [[1, 0, 1, 0], [0, 0, 0, 1], [0, 0, 0, 0]]
