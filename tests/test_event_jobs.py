@@ -95,3 +95,9 @@ def test_session_lengths_are_exact(spark, sf001):
     rows = events.session_summary(spark, sf001).collect()
     start, end, length = (next(c for c in rows[0].asDict() if part in c) for part in ("start", "end", "min"))
     assert rows and all(r[length] == (r[end] - r[start]) / dt.timedelta(microseconds=1) / 60_000_000 for r in rows)
+
+
+def test_quality_report_deals_rows_out_before_grouping(spark, sf0001):
+    """The tasks that scan the lake hold no groups, whose number would grow with a file's rows."""
+    plan = events.event_quality_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
