@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from churnlake.plans import events
+from churnlake.plans.common import cleaned
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -101,3 +102,9 @@ def test_quality_report_deals_rows_out_before_grouping(spark, sf0001):
     """The tasks that scan the lake hold no groups, whose number would grow with a file's rows."""
     plan = events.event_quality_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_cleaning_deals_rows_out_before_dropping_repeats(spark, sf0001):
+    """The tasks that scan the lake hold no distinct rows, whose number would grow with a file's rows."""
+    plan = cleaned(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
