@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -32,6 +33,18 @@ def test_first_rounds_equal_a_shorter_fit(spark):
     assert scores(cut) == scores(short)
 
 
+def test_long_fits_repeat_few_rounds(spark, monkeypatch):
+    """With patience to spare, all fits together take at most half as many rounds again as the last one."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 2))
+    rows = spark.createDataFrame([(i, Vectors.dense(r.tolist()), float(r[0] > 0)) for i, r in enumerate(x)], ["user_id", "features", "label"])
+    fitted, make = [], boosting._classifier
+    monkeypatch.setattr(boosting, "FIRST_FIT_ROUNDS", 2)
+    monkeypatch.setattr(boosting, "_classifier", lambda rounds, p: fitted.append(rounds) or make(rounds, p))
+    boosting.fit_with_early_stopping(rows, rows, replace(TRAINING, max_depth=1, max_rounds=20, patience=20))
+    assert fitted[-1] == 20 and sum(fitted) <= 30
+
+
 def test_folds_are_even_and_ignore_row_order(spark):
     rows = spark.createDataFrame([(f"u{i}", int(i % 4 == 0)) for i in range(1003)], "user_id string, churn int")
     folds = stratified_folds(rows, 5)
