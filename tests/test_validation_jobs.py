@@ -43,6 +43,7 @@ def test_long_fits_repeat_few_rounds(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_classifier", lambda rounds, p: fitted.append(rounds) or make(rounds, p))
     boosting.fit_with_early_stopping(rows, rows, replace(TRAINING, max_depth=1, max_rounds=20, patience=20))
     assert fitted[-1] == 20 and sum(fitted) <= 30
+    assert len(fitted) == 2, "rounds are repeated once at most"
 
 
 def test_folds_are_even_and_ignore_row_order(spark):
