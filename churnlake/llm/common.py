@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Iterator
 
@@ -73,3 +74,6 @@ def release_unused() -> None:
     """Give free memory back at the end of a task: Spark keeps the idle worker beside later stages."""
     gc.collect()
     pa.default_memory_pool().release_unused()
+    # The C library returns only what lies at the end of its heap unless it is asked for the rest.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
