@@ -73,16 +73,16 @@ class Encoder:
         self.compatible: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         self.lengths = np.zeros(max(self.ids.values()) + 1, np.int64)
-        # The pieces that stand at each token's left and right edge while it is built, and the rank of the merge that ends each.
-        self.left: dict[int, list[tuple[str, int]]] = {}
-        self.right: dict[int, list[tuple[str, int]]] = {}
+        # The pieces that stand at each token's left and right edge while it is built, each followed by the rank of the merge that ends it.
+        self.left: dict[int, tuple[int, ...]] = {}
+        self.right: dict[int, tuple[int, ...]] = {}
         for token, i in sorted(self.ids.items(), key=lambda t: len(t[0])):
             if len(token) == 1:
-                self.left[i] = self.right[i] = [(token, _NEVER)]
+                self.left[i] = self.right[i] = (i, _NEVER)
             elif halves := self._last_merge(token):
                 rank, (a, b) = self.ranks[halves], (self.ids[h] for h in halves)
-                self.left[i] = [*self.left[a][:-1], (halves[0], rank), (token, _NEVER)]
-                self.right[i] = [*self.right[b][:-1], (halves[1], rank), (token, _NEVER)]
+                self.left[i] = (*self.left[a][:-1], rank, i, _NEVER)
+                self.right[i] = (*self.right[b][:-1], rank, i, _NEVER)
             else:
                 continue  # the merge rules never produce it
             self.lengths[i] = len(token)
@@ -91,6 +91,9 @@ class Encoder:
             if self.lengths[i]:
                 self.automaton.add_word(token, i)
         self.automaton.make_automaton()
+        # From here on pieces go by their ids, which take less memory than their texts.
+        self.pair_ranks = {self.ids[a] << 32 | self.ids[b]: r for (a, b), r in self.ranks.items() if a in self.ids and b in self.ids}
+        del self.ranks, self.ids
 
     def _symbols(self, token: str) -> str:
         if not token.endswith(self.suffix) or token == self.suffix:
@@ -111,18 +114,18 @@ class Encoder:
     def _fits(self, a: int, b: int) -> bool:
         """Whether token ``b`` may follow token ``a``: no merge across their border comes before those that build the two."""
         lefts, rights = iter(self.right[a]), iter(self.left[b])
-        (x, x_until), (y, y_until) = next(lefts), next(rights)
+        x, x_until, y, y_until = next(lefts), next(lefts), next(rights), next(rights)
         while True:
-            rank = self.ranks.get((x, y), _NEVER)
+            rank = self.pair_ranks.get(x << 32 | y, _NEVER)
             # Of equal merges the leftmost comes first.
             if rank < x_until and rank <= y_until:
                 return False
             if x_until == y_until == _NEVER:
                 return True
             if x_until <= y_until:
-                x, x_until = next(lefts)
+                x, x_until = next(lefts), next(lefts)
             else:
-                y, y_until = next(rights)
+                y, y_until = next(rights), next(rights)
 
     def _compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         pairs, which = np.unique(a << 32 | b, return_inverse=True)

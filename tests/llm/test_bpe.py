@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm.bpe import VOCABULARY, decode_tokens, encode_texts, encoded_documents, load_definition
+from churnlake.llm.bpe import VOCABULARY, Encoder, decode_tokens, encode_texts, encoded_documents, load_definition
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -55,3 +56,15 @@ def test_documents_match_library(spark, sf0001, library):
 
 def test_empty_table(documents, spark):
     assert encode_texts(documents([(1, "a")]).where("false"), load_definition(spark, PATH)).collect() == []
+
+
+def test_encoder_keeps_pieces_by_id():
+    """Every worker holds an encoder, so its tables hold numbers instead of texts."""
+    with open(PATH, encoding="utf-8") as f:
+        definition = f.read()
+    tracemalloc.start()
+    encoder = Encoder(definition)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert encoder.encode_chunks(["word"])
+    assert size < 40_000_000
